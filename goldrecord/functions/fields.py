@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from goldrecord.functions import sql
 
 
 def pack_fields(df: DataFrame, keep: Sequence[str], fields: Sequence[str] | None = None,
@@ -21,13 +22,12 @@ def pack_fields(df: DataFrame, keep: Sequence[str], fields: Sequence[str] | None
     missing = [c for c in list(keep) + list(fields) if c not in df.columns]
     if missing:
         raise ValueError(f"columns not in the table: {missing}")
-    pairs = []
-    for c in fields:
-        pairs += [F.lit(c), F.col(f"`{c}`").cast("string")]
-    return df.select(*[F.col(f"`{c}`") for c in keep], F.create_map(*pairs).alias(name))
+    m = sql.text_map((c, f"CAST({sql.ident(c)} AS STRING)") for c in fields)
+    return df.selectExpr(*[sql.ident(c) for c in keep], sql.alias(m, name))
 
 
 def unpack_fields(df: DataFrame, fields: Sequence[str], name: str = "fields") -> DataFrame:
     """Turn a map column back into one column per listed name."""
-    others = [F.col(f"`{c}`") for c in df.columns if c != name]
-    return df.select(*others, *[F.col(name)[c].alias(c) for c in fields])
+    others = [sql.ident(c) for c in df.columns if c != name]
+    return df.selectExpr(*others, *[sql.alias(f"{sql.ident(name)}[{sql.lit(c)}]", c)
+                                    for c in fields])

@@ -7,14 +7,10 @@ is an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+
+from goldrecord.functions.udfs import WHITE_SPACE_CHARS, normalise_name_udf
 
 # Marker that starts the size text inside a catalogue size description.
 SIZE_MARKER = "Medidas"
@@ -30,19 +26,9 @@ VIDEO_URL_PATTERN = (
 # Hosts whose links should carry a video id.
 VIDEO_HOST_MARKERS = ("youtube.com", "youtu.be")
 
-# Code points with the Unicode White_Space property.
-WHITE_SPACE_CODE_POINTS = (
-    0x0009, 0x000A, 0x000B, 0x000C, 0x000D, 0x0020, 0x0085, 0x00A0, 0x1680,
-    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008,
-    0x2009, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-)
-WHITE_SPACE_CHARS = "".join(chr(cp) for cp in WHITE_SPACE_CODE_POINTS)
 # The same class for Java regular expressions, evaluated inside the JVM.
 JAVA_WHITE_SPACE = r"\p{IsWhite_Space}"
 
-_PY_WHITE_RUN = re.compile("[" + re.escape(WHITE_SPACE_CHARS) + "]+")
-
-
 def _text(c: Column | str) -> Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))
 
@@ -88,17 +74,26 @@ def is_white_space_only(c: Column | str) -> Column:
     return (F.length(col) > 0) & col.rlike(f"^{JAVA_WHITE_SPACE}+$")
 
 
-def _normalise_text(s: str) -> str:
-    s = unicodedata.normalize("NFC", s).casefold()
-    return _PY_WHITE_RUN.sub(" ", s).strip(WHITE_SPACE_CHARS)
+def normalise_name(c: Column | str) -> Column:
+    """Unicode NFC, case folding, white-space runs to one space, trimmed."""
+    col = F.col(c) if isinstance(c, str) else c
+    return normalise_name_udf(col)
+
+
+# The same derivations as SQL text over a column expression, for wide projections.
 
+def composite_label_sql(group: str, code: str, description: str) -> str:
+    from goldrecord.functions.sql import text
+    return f"concat({text(group)}, ' - ', {text(code)}, ' - ', {text(description)})"
 
-@pandas_udf(StringType())
-def _normalise_name_udf(names: pd.Series) -> pd.Series:
-    return names.map(lambda s: None if s is None else _normalise_text(s))
 
+def size_text_sql(expr: str) -> str:
+    from goldrecord.functions.sql import lit, text
+    t = text(expr)
+    return f"substr({t}, greatest(instr({t}, {lit(SIZE_MARKER)}), 1))"
 
-def normalise_name(c: Column | str) -> Column:
-    """Unicode NFC, case folding, white-space runs to one space, trimmed."""
-    col = F.col(c) if isinstance(c, str) else c
-    return _normalise_name_udf(col)
+
+def video_id_sql(expr: str) -> str:
+    from goldrecord.functions.sql import lit, text
+    t = text(expr)
+    return f"coalesce(nullif(regexp_extract({t}, {lit(VIDEO_URL_PATTERN)}, 1), ''), {t})"

@@ -19,7 +19,8 @@ column's final value in closed form:
   inserting feed's normalised row and _id = md5(key).
 
 This equals applying the steps one after another (the tests compare both), but
-costs one shuffle of the master however many steps there are.
+costs one shuffle of the master however many steps there are. The wide
+projections are written as SQL text, one expression per column.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldrecord.functions.rules import fill_if_blank, is_real, override_unless_blank
+from goldrecord.functions import sql
+from goldrecord.products import derivation
 from goldrecord.spec import (
     RULE_FILL_IF_BLANK,
     RULE_NEW,
@@ -42,10 +44,6 @@ from goldrecord.spec import (
 FEED_SLOTS = 10
 
 
-def _c(name: str) -> Column:
-    return F.col(f"`{name}`")
-
-
 def step_position(order_value: Column, feed_rank: int) -> Column:
     """A sortable step position: an order value (a date, a landing time) then the feed rank."""
     return order_value.cast("long") * F.lit(FEED_SLOTS) + F.lit(feed_rank)
@@ -59,17 +57,51 @@ def date_order(date_col: Column | str = "feed_date") -> Column:
 
 def new_records(batch: DataFrame, master: DataFrame, key: str = "codsap") -> DataFrame:
     """Batch rows whose key no master document has; repeats kept."""
-    keys = master.select(_c(key).alias("__mkey"))
+    keys = master.select(F.col(f"`{key}`").alias("__mkey"))
     return batch.join(keys, batch[key] == keys["__mkey"], "left_anti")
 
 
 def matched_records(batch: DataFrame, master: DataFrame, key: str = "codsap") -> DataFrame:
     """Every (batch row, document) pair with equal keys, sides as structs `new` and `old`."""
-    b = batch.select(_c(key).alias("__key"), F.struct(*[_c(c) for c in batch.columns]).alias("new"))
-    m = master.select(_c(key).alias("__mkey"), F.struct(*[_c(c) for c in master.columns]).alias("old"))
+    def packed(df, side, k):
+        body = ", ".join(f"{sql.lit(c)}, {sql.ident(c)}" for c in df.columns)
+        return df.selectExpr(f"{sql.ident(key)} AS {k}", f"named_struct({body}) AS {side}")
+    b = packed(batch, "new", "__key")
+    m = packed(master, "old", "__mkey")
     return b.join(m, b["__key"] == m["__mkey"], "inner").select("new", "old")
 
 
+def feed_steps(rows: Mapping[str, DataFrame], contract: Contract) -> DataFrame:
+    """The steps of several feeds, deduplicated, in one frame.
+
+    rows[feed] holds a feed's raw rows with an `__order` column that is
+    constant within each file (its date, or its landing time). A step is one
+    (feed, __order) file; its batch keeps one row per key, the greatest tuple
+    of NULL-filled read columns. Output: `__order`, `__pos` (order then feed
+    rank), `__key` and one struct `<feed>__row` per feed, set on that feed's
+    rows only. All feeds share one aggregation, so one shuffle serves them all.
+    """
+    feeds = [f for f in contract.order if f in rows]
+    parts = []
+    for f in feeds:
+        spec = contract.feed(f)
+        body = ", ".join(f"{sql.lit(c)}, {sql.text(sql.ident(c))}" for c in spec.read)
+        parts.append(rows[f].selectExpr(
+            "CAST(__order AS BIGINT) AS __order",
+            f"CAST(__order AS BIGINT) * {FEED_SLOTS} + {contract.order.index(f)} AS __pos",
+            sql.alias(sql.text(sql.ident(spec.key)), "__key"),
+            sql.alias(f"named_struct({body})", f"{f}__row")))
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p, allowMissingColumns=True)
+    return u.groupBy("__order", "__pos", "__key").agg(
+        *[F.expr(sql.alias(f"max({sql.ident(f + '__row')})", f"{f}__row")) for f in feeds])
+
+
+def step_feeds(steps: DataFrame) -> list[str]:
+    return [c[: -len("__row")] for c in steps.columns if c.endswith("__row")]
+
+
 @dataclass(frozen=True)
 class _Plan:
     """Which per-key summaries each feed needs."""
@@ -99,161 +131,172 @@ def _plans(contract: Contract, feeds: Sequence[str]) -> dict[str, _Plan]:
     return plans
 
 
-def _summaries(batch: DataFrame, feed: str, plan: _Plan, key: str) -> DataFrame:
-    """One row per key: the summaries of this feed's steps containing it."""
-    p = F.col("__pos")
-    aggs = [F.count(F.lit(1)).alias(f"{feed}__n"),
-            F.min(p).alias(f"{feed}__first_pos"), F.max(p).alias(f"{feed}__last_pos")]
-    if plan.last_cols:
-        aggs.append(F.max(F.struct(p.alias("pos"), *[_c(c) for c in plan.last_cols]))
-                    .alias(f"{feed}__last"))
-    if plan.first_cols:
-        aggs.append(F.min(F.struct(p.alias("pos"), *[_c(c) for c in plan.first_cols]))
-                    .alias(f"{feed}__first"))
-    for c in plan.override_cols:
-        aggs.append(F.max(F.when(is_real(c), F.struct(p.alias("pos"), _c(c).alias("v"))))
-                    .alias(f"{feed}__ovr__{c}"))
-    for c in plan.fill_cols:
-        aggs.append(F.min(F.when(is_real(c), F.struct(p.alias("pos"), _c(c).alias("v"))))
-                    .alias(f"{feed}__fillreal__{c}"))
-        aggs.append(F.max(F.struct(p.alias("pos"), _c(c).alias("v")))
-                    .alias(f"{feed}__filllast__{c}"))
-    return batch.groupBy(_c(key).alias("__ekey")).agg(*aggs)
-
-
-def _greatest(cols: list[Column]) -> Column | None:
-    if not cols:
-        return None
-    return cols[0] if len(cols) == 1 else F.greatest(*cols)
-
-
-def _least(cols: list[Column]) -> Column | None:
-    if not cols:
-        return None
-    return cols[0] if len(cols) == 1 else F.least(*cols)
-
-
-def step_summaries(steps: Mapping[str, DataFrame], contract: Contract) -> DataFrame:
-    """Per-key summaries of all steps, one row per key, feeds side by side.
-
-    Each steps[feed] holds the feed's normalised rows, one per (step, key),
-    with the step position in `__pos`.
+def normalised_value(contract: Contract, feed: str, column: str, ref) -> str:
+    """SQL for a master column of a feed's normalised row, from its read columns."""
+    spec = contract.feed(feed)
+    if column in spec.read:
+        return ref(column)
+    if column in spec.derived:
+        return derivation(feed, column, ref)
+    return "''"
+
+
+def step_summaries(steps: DataFrame, contract: Contract, by: Sequence[str] = ()) -> DataFrame:
+    """One row per key (and `by` values): what the steps containing it wrote, per feed.
+
+    All summaries are min or max aggregates, so they combine on the map side:
+    a key sent in every file costs one partial row per task before the shuffle.
     """
-    feeds = [f for f in contract.order if f in steps]
+    feeds = step_feeds(steps)
     plans = _plans(contract, feeds)
-    key = contract.master.key
-    summary = None
+    aggs = []
     for f in feeds:
-        s = _summaries(steps[f], f, plans[f], key)
-        if summary is None:
-            summary = s
-        else:
-            summary = (summary.join(s, summary["__ekey"] == s["__ekey"], "full")
-                       .select(F.coalesce(summary["__ekey"], s["__ekey"]).alias("__ekey"),
-                               *[summary[c] for c in summary.columns if c != "__ekey"],
-                               *[s[c] for c in s.columns if c != "__ekey"]))
-    return summary
+        plan = plans[f]
+        row = sql.ident(f + "__row")
+
+        def val(c, f=f, row=row):
+            return normalised_value(contract, f, c, lambda name: f"{row}.{sql.ident(name)}")
+
+        def ps(cols=(), value=None, row=row):
+            parts = ["'pos'", "__pos"]
+            if value is not None:
+                parts += ["'v'", value]
+            for c in cols:
+                parts += [sql.lit(c), val(c)]
+            return "named_struct(" + ", ".join(parts) + ")"
+
+        here = f"{row} IS NOT NULL"
+        aggs += [sql.alias(f"count({row})", f"{f}__n"),
+                 sql.alias(f"min(CASE WHEN {here} THEN __pos END)", f"{f}__first_pos"),
+                 sql.alias(f"max(CASE WHEN {here} THEN __pos END)", f"{f}__last_pos")]
+        if plan.last_cols:
+            aggs.append(sql.alias(f"max(CASE WHEN {here} THEN {ps(plan.last_cols)} END)",
+                                  f"{f}__last"))
+        if plan.first_cols:
+            aggs.append(sql.alias(f"min(CASE WHEN {here} THEN {ps(plan.first_cols)} END)",
+                                  f"{f}__first"))
+        for c in plan.override_cols:
+            aggs.append(sql.alias(
+                f"max(CASE WHEN {here} AND {sql.is_real(val(c))} THEN {ps(value=val(c))} END)",
+                f"{f}__ovr__{c}"))
+        for c in plan.fill_cols:
+            aggs.append(sql.alias(
+                f"min(CASE WHEN {here} AND {sql.is_real(val(c))} THEN {ps(value=val(c))} END)",
+                f"{f}__fillreal__{c}"))
+            aggs.append(sql.alias(f"max(CASE WHEN {here} THEN {ps(value=val(c))} END)",
+                                  f"{f}__filllast__{c}"))
+    return steps.groupBy(*by, F.col("__key").alias("__ekey")).agg(*[F.expr(a) for a in aggs])
+
+
+def apply_steps(master: DataFrame, rows: Mapping[str, DataFrame], contract: Contract,
+                provenance: Sequence[str] = (), id_column: str = "_id") -> DataFrame:
+    """The master after applying every step of the given raw feed rows, in position order.
 
+    rows[feed] carries `__order`, constant within each file. See `apply_summary`.
+    """
+    if not rows:
+        return master
+    steps = feed_steps(rows, contract)
+    return apply_summary(master, step_summaries(steps, contract), contract, provenance, id_column)
 
-def apply_steps(master: DataFrame, steps: Mapping[str, DataFrame], contract: Contract,
-                provenance: Sequence[str] = (), id_column: str = "_id") -> DataFrame:
-    """The master after applying every step, in position order.
+
+def apply_summary(master: DataFrame, summary: DataFrame, contract: Contract,
+                  provenance: Sequence[str] = (), id_column: str = "_id",
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """The master after the steps summarised per key in `summary`.
 
     Output: `_id`, the master columns in order, then the master table's other
-    columns. With `provenance`, for each listed column two more columns tell
-    the position of the last step that wrote it (`__wpos__<c>`, NULL if none)
-    and whether the document was inserted (`__inserted`).
+    columns. With `provenance`, for each listed column one more column
+    `__wpos__<c>` gives the position of the last step that wrote it (NULL if
+    none), and `__inserted` tells whether the document was inserted. `carry`
+    names summary columns passed through to the output.
     """
-    feeds = [f for f in contract.order if f in steps]
-    if not feeds:
-        return master
+    feeds = [c[: -len("__n")] for c in summary.columns if c.endswith("__n")]
     plans = _plans(contract, feeds)
     ms = contract.master
     key = ms.key
-    summary = step_summaries(steps, contract)
 
     present = set(master.columns)
     extras = [c for c in master.columns if c not in ms.columns and c != id_column]
-    m = master.select(*[_c(c) for c in master.columns], F.lit(True).alias("__in_master"))
+    m = master.selectExpr(*[sql.ident(c) for c in master.columns], "true AS __in_master")
     j = m.join(summary, m[key] == summary["__ekey"], "full")
 
-    in_m = F.col("__in_master").isNotNull()
-    has_e = F.col("__ekey").isNotNull()
-    untouched = in_m & ~has_e
-    inserted = ~in_m
-
-    n_steps = sum((F.coalesce(F.col(f"{f}__n"), F.lit(0)) for f in feeds), F.lit(0))
-    first_pos = _least([F.col(f"{f}__first_pos") for f in feeds])
+    untouched = "(__in_master IS NOT NULL AND __ekey IS NULL)"
+    inserted = "(__in_master IS NULL)"
+    n_steps = "(" + " + ".join(f"coalesce({f}__n, 0)" for f in feeds) + ")"
+    first_pos = sql.least([f"{f}__first_pos" for f in feeds])
+    no_pos = "CAST(NULL AS BIGINT)"
 
-    def insert_start(c: str) -> Column:
+    def insert_start(c: str) -> str:
         """The value an inserted document starts with: its inserting feed's row."""
-        expr = F.lit("")
-        for f in reversed(feeds):
-            spec = contract.feed(f)
+        whens = []
+        for f in feeds:
             if c in plans[f].first_cols:
-                val = F.col(f"{f}__first")[c]
+                src = sql.field(f + "__first", c)
             elif c in plans[f].last_cols:
-                val = F.col(f"{f}__last")[c]
-            elif c == key or c in spec.produced:
-                val = F.lit(None)
+                src = sql.field(f + "__last", c)
             else:
                 continue
-            expr = F.when(F.col(f"{f}__first_pos") == first_pos, val).otherwise(expr)
-        return expr
+            whens.append(f"WHEN {f}__first_pos = {first_pos} THEN {src}")
+        return "(CASE " + " ".join(whens) + " ELSE '' END)" if whens else "''"
 
-    def stored(c: str) -> Column:
-        return _c(c) if c in present else F.lit(None).cast("string")
+    def stored(c: str) -> str:
+        return sql.ident(c) if c in present else "CAST(NULL AS STRING)"
 
-    def final_value(c: str) -> tuple[Column, Column | None]:
+    def final_value(c: str) -> tuple[str, str]:
         owners = [(f, r) for f, r in contract.owners(c) if f in feeds]
-        base = F.when(inserted, insert_start(c)).otherwise(F.coalesce(stored(c), F.lit("")))
+        base = f"(CASE WHEN {inserted} THEN {insert_start(c)} ELSE {sql.text(stored(c))} END)"
         if not owners:
-            return base, None
+            return base, no_pos
         forcing, fills_real, fills_last = [], [], []
         for f, r in owners:
             if r == RULE_NEW:
-                forcing.append(F.when(F.col(f"{f}__n") > 0, F.struct(
-                    F.col(f"{f}__last")["pos"].alias("pos"),
-                    F.col(f"{f}__last")[c].alias("v"))))
+                forcing.append(f"(CASE WHEN {f}__n > 0 THEN named_struct('pos', {f}__last.pos, "
+                               f"'v', {sql.field(f + '__last', c)}) END)")
             elif r == RULE_OVERRIDE_UNLESS_BLANK:
-                forcing.append(F.col(f"{f}__ovr__{c}"))
+                forcing.append(sql.ident(f"{f}__ovr__{c}"))
             elif r == RULE_FILL_IF_BLANK:
-                fills_real.append(F.col(f"{f}__fillreal__{c}"))
-                fills_last.append(F.col(f"{f}__filllast__{c}"))
-        force = _greatest(forcing)
-        fr = _least(fills_real)
-        fl = _greatest(fills_last)
+                fills_real.append(sql.ident(f"{f}__fillreal__{c}"))
+                fills_last.append(sql.ident(f"{f}__filllast__{c}"))
+        force = sql.greatest(forcing)
+        fr = sql.least(fills_real)
+        fl = sql.greatest(fills_last)
         if fr is not None:
-            unforced = (F.when(is_real(base), base).when(fr.isNotNull(), fr["v"])
-                        .when(fl.isNotNull(), fl["v"]).otherwise(base))
-            unforced_pos = (F.when(is_real(base), F.lit(None).cast("long"))
-                            .when(fr.isNotNull(), fr["pos"]).when(fl.isNotNull(), fl["pos"]))
+            unforced = (f"(CASE WHEN {sql.is_real(base)} THEN {base} "
+                        f"WHEN {fr} IS NOT NULL THEN ({fr}).v "
+                        f"WHEN {fl} IS NOT NULL THEN ({fl}).v ELSE {base} END)")
+            unforced_pos = (f"(CASE WHEN {sql.is_real(base)} THEN {no_pos} "
+                            f"WHEN {fr} IS NOT NULL THEN ({fr}).pos "
+                            f"WHEN {fl} IS NOT NULL THEN ({fl}).pos END)")
         else:
-            unforced, unforced_pos = base, F.lit(None).cast("long")
+            unforced, unforced_pos = base, no_pos
         if force is None:
             return unforced, unforced_pos
-        return (F.when(force.isNotNull(), force["v"]).otherwise(unforced),
-                F.when(force.isNotNull(), force["pos"]).otherwise(unforced_pos))
+        return (f"(CASE WHEN ({force}) IS NOT NULL THEN ({force}).v ELSE {unforced} END)",
+                f"(CASE WHEN ({force}) IS NOT NULL THEN ({force}).pos ELSE {unforced_pos} END)")
 
-    out = [F.when(inserted, F.md5(F.col("__ekey"))).otherwise(_c(id_column)).alias(id_column)]
+    out = [sql.alias(f"CASE WHEN {inserted} THEN md5(__ekey) ELSE {sql.ident(id_column)} END",
+                     id_column)]
     wpos = {}
     for c in ms.columns:
         if c == key:
-            out.append(F.coalesce(_c(key), F.col("__ekey")).alias(key))
+            out.append(sql.alias(f"coalesce({sql.ident(key)}, __ekey)", key))
             continue
         val, pos = final_value(c)
-        out.append(F.when(untouched, stored(c)).otherwise(val).alias(c))
+        out.append(sql.alias(f"CASE WHEN {untouched} THEN {stored(c)} ELSE {val} END", c))
         if c in provenance:
-            wpos[c] = F.when(untouched, F.lit(None).cast("long")).otherwise(
-                F.when(inserted, F.coalesce(pos, first_pos)).otherwise(pos))
+            wpos[c] = (f"CASE WHEN {untouched} THEN {no_pos} "
+                       f"WHEN {inserted} THEN coalesce({pos}, {first_pos}) ELSE {pos} END")
     for c in extras:
-        out.append(F.when(untouched, _c(c))
-                   .when(inserted, F.when(n_steps > 1, F.lit("")))
-                   .otherwise(F.coalesce(_c(c).cast("string"), F.lit(""))).alias(c))
+        e = sql.ident(c)
+        out.append(sql.alias(f"CASE WHEN {untouched} THEN {e} WHEN {inserted} THEN "
+                             f"(CASE WHEN {n_steps} > 1 THEN '' END) "
+                             f"ELSE {sql.text(f'CAST({e} AS STRING)')} END", c))
     if provenance:
-        out += [wpos[c].alias(f"__wpos__{c}") for c in provenance]
-        out.append(inserted.alias("__inserted"))
-    return j.select(*out)
+        out += [sql.alias(wpos[c], f"__wpos__{c}") for c in provenance]
+        out.append(sql.alias(inserted, "__inserted"))
+    out += [sql.ident(c) for c in carry]
+    return j.selectExpr(*out)
 
 
 def survivorship(matched: DataFrame, contract: Contract, feed: str,
@@ -268,14 +311,17 @@ def survivorship(matched: DataFrame, contract: Contract, feed: str,
     new_fields = set(matched.schema["new"].dataType.fieldNames())
     cols = []
     for c in old_fields:
-        o = F.coalesce(F.col("old")[c].cast("string"), F.lit(""))
-        rule = spec.rule(c) if c != spec.key and c != id_column else None
-        if rule is None or c not in new_fields:
-            v = F.lit("") if rule is not None else o
+        o = sql.text(f"CAST({sql.field('old', c)} AS STRING)")
+        rule = spec.rule(c) if c not in (spec.key, id_column) else None
+        if rule is None:
+            v = o
+        elif c not in new_fields:
+            v = "''"
         else:
-            n = F.coalesce(F.col("new")[c], F.lit(""))
+            n = sql.text(sql.field("new", c))
             v = {RULE_NEW: n,
-                 RULE_FILL_IF_BLANK: fill_if_blank(o, n),
-                 RULE_OVERRIDE_UNLESS_BLANK: override_unless_blank(o, n)}[rule]
-        cols.append(v.alias(c))
-    return matched.select(*cols)
+                 RULE_FILL_IF_BLANK: f"CASE WHEN {sql.is_blank(o)} THEN {n} ELSE {o} END",
+                 RULE_OVERRIDE_UNLESS_BLANK: f"CASE WHEN {sql.is_blank(n)} THEN {o} ELSE {n} END",
+                 }[rule]
+        cols.append(sql.alias(v, c))
+    return matched.selectExpr(*cols)

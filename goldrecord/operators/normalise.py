@@ -1,18 +1,19 @@
 """Feed normalisation: contract projection, NULL filling, derivation, widening.
 
-Every step is one projection, so a chain of them collapses into a single
-`Project` that whole-stage code generation can run. Feed rows become
-master-shaped rows: the master's columns in master order, no NULLs.
+Every step is one projection written as SQL text, so a chain of them collapses
+into a single `Project` and costs one call to build however wide the rows are.
+Feed rows become master-shaped rows: the master's columns in master order, no
+NULLs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
+from goldrecord.functions import sql
 from goldrecord.products import derivation
 from goldrecord.spec import FeedSpec, MasterSpec
 
@@ -21,10 +22,6 @@ class MissingContractColumns(ValueError):
     """A feed lacks columns its contract lists."""
 
 
-def _c(name: str) -> Column:
-    return F.col(f"`{name}`")
-
-
 def check_contract(df: DataFrame, spec: FeedSpec) -> None:
     """Raise when a contract column is absent; names compare exactly, case included."""
     present = set(df.columns)
@@ -37,7 +34,7 @@ def check_contract(df: DataFrame, spec: FeedSpec) -> None:
 def project_contract(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """The feed's read columns in contract order; all other columns dropped."""
     check_contract(df, spec)
-    return df.select(*[_c(c) for c in spec.read])
+    return df.selectExpr(*[sql.ident(c) for c in spec.read])
 
 
 def null_to_empty(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -45,18 +42,20 @@ def null_to_empty(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     targets = set(columns) if columns is not None else None
     out = []
     for f in df.schema.fields:
+        c = sql.ident(f.name)
         if isinstance(f.dataType, StringType) and (targets is None or f.name in targets):
-            out.append(F.coalesce(_c(f.name), F.lit("")).alias(f.name, metadata=f.metadata))
+            out.append(sql.alias(sql.text(c), f.name))
         else:
-            out.append(_c(f.name))
-    return df.select(*out)
+            out.append(c)
+    return df.selectExpr(*out)
 
 
 def format_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Contract projection plus the feed's derived columns, NULLs kept."""
-    projected = project_contract(df, spec)
-    derived = [derivation(spec.name, c).alias(c) for c in spec.derived if c not in spec.read]
-    return projected.select(*[_c(c) for c in spec.read], *derived)
+    """Contract projection plus the feed's derived columns, NULLs kept in read columns."""
+    check_contract(df, spec)
+    derived = [sql.alias(derivation(spec.name, c), c) for c in spec.derived
+               if c not in spec.read]
+    return df.selectExpr(*[sql.ident(c) for c in spec.read], *derived)
 
 
 def normalise_feed(df: DataFrame, spec: FeedSpec, master: MasterSpec,
@@ -69,24 +68,24 @@ def normalise_feed(df: DataFrame, spec: FeedSpec, master: MasterSpec,
     input order or partitioning.
     """
     check_contract(df, spec)
-    filled = df.select(*[_c(c) for c in keep],
-                       *[F.coalesce(_c(c), F.lit("")).alias(c) for c in spec.read])
+    unknown = [c for c in spec.produced if c not in master.columns]
+    if unknown:
+        raise ValueError(f"feed {spec.name!r} produces columns outside the master: {unknown}")
+    filled = df.selectExpr(*[sql.ident(c) for c in keep],
+                           *[sql.alias(sql.text(sql.ident(c)), c) for c in spec.read])
     if dedupe_by is not None:
         filled = dedupe_rows(filled, spec, dedupe_by)
     produced = set(spec.read)
     derived = {c: derivation(spec.name, c) for c in spec.derived if c not in produced}
-    unknown = [c for c in spec.produced if c not in master.columns]
-    if unknown:
-        raise ValueError(f"feed {spec.name!r} produces columns outside the master: {unknown}")
     cols = []
     for c in master.columns:
         if c in produced:
-            cols.append(_c(c))
+            cols.append(sql.ident(c))
         elif c in derived:
-            cols.append(derived[c].alias(c))
+            cols.append(sql.alias(derived[c], c))
         else:
-            cols.append(F.lit("").alias(c))
-    return filled.select(*[_c(c) for c in keep], *cols)
+            cols.append(sql.alias("''", c))
+    return filled.selectExpr(*[sql.ident(c) for c in keep], *cols)
 
 
 def dedupe_rows(filled: DataFrame, spec: FeedSpec, by: Sequence[str]) -> DataFrame:
@@ -100,9 +99,12 @@ def dedupe_rows(filled: DataFrame, spec: FeedSpec, by: Sequence[str]) -> DataFra
     others = [c for c in filled.columns if c not in spec.read and c not in by]
     if others:
         raise ValueError(f"dedupe keeps no columns outside the grouping and contract: {others}")
-    agg = (filled.groupBy(*[_c(c) for c in by], _c(spec.key).alias("__key"))
-           .agg(F.max(F.struct(*[_c(c) for c in spec.read])).alias("__row")))
-    return agg.select(*[_c(c) for c in by], *[F.col("__row")[c].alias(c) for c in spec.read])
+    row = "named_struct(" + ", ".join(f"{sql.lit(c)}, {sql.ident(c)}" for c in spec.read) + ")"
+    agg = (filled.selectExpr(*[sql.ident(c) for c in by],
+                             sql.alias(sql.ident(spec.key), "__key"), f"{row} AS __row")
+           .groupBy(*by, "__key").agg({"__row": "max"}))
+    return agg.selectExpr(*[sql.ident(c) for c in by],
+                          *[sql.alias(f"`max(__row)`.{sql.ident(c)}", c) for c in spec.read])
 
 
 def widen(df: DataFrame, master: MasterSpec, front: Sequence[str] = ("_id",)) -> DataFrame:
@@ -112,14 +114,15 @@ def widen(df: DataFrame, master: MasterSpec, front: Sequence[str] = ("_id",)) ->
     """
     present = set(df.columns)
     rest = [c for c in df.columns if c not in master.columns and c not in front]
-    cols = []
-    for c in list(front) + list(master.columns) + rest:
+    cols = [sql.ident(c) for c in front]
+    for c in list(master.columns) + rest:
+        if c in front:
+            continue
         if c in present:
-            cols.append(F.coalesce(_c(c).cast("string"), F.lit("")).alias(c)
-                        if c not in front else _c(c))
+            cols.append(sql.alias(sql.text(f"CAST({sql.ident(c)} AS STRING)"), c))
         else:
-            cols.append(F.lit("").alias(c))
-    return df.select(*cols)
+            cols.append(sql.alias("''", c))
+    return df.selectExpr(*cols)
 
 
 def align_master(df: DataFrame, master: MasterSpec, id_column: str = "_id") -> DataFrame:
@@ -130,10 +133,10 @@ def align_master(df: DataFrame, master: MasterSpec, id_column: str = "_id") -> D
     """
     present = set(df.columns)
     rest = [c for c in df.columns if c not in master.columns and c != id_column]
-    cols = [_c(id_column)]
+    cols = [sql.ident(id_column)]
     for c in list(master.columns) + rest:
-        cols.append(_c(c) if c in present else F.lit(None).cast("string").alias(c))
-    return df.select(*cols)
+        cols.append(sql.ident(c) if c in present else sql.alias("CAST(NULL AS STRING)", c))
+    return df.selectExpr(*cols)
 
 
 def add_width_hints(df: DataFrame, hints: dict[str, int]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldrecord.functions.fields import pack_fields
-from goldrecord.operators.merge import date_order, step_position
+from goldrecord.operators.merge import date_order
 from goldrecord.operators.normalise import align_master, normalise_feed
 from goldrecord.products import (
     CONTRACT_TABLE,
@@ -69,18 +69,13 @@ def batch_of(contract: Contract, feed: str, rows: DataFrame, keep: Sequence[str]
         c for c in by if c not in keep], dedupe_by=list(by) if dedupe else None)
 
 
-def steps_of(contract: Contract, feed: str, rows: DataFrame,
-             order: F.Column | None = None) -> DataFrame:
-    """One step per dated file of `rows`: the deduped batch with its position.
+def steps_of(rows: DataFrame, order: F.Column | None = None) -> DataFrame:
+    """A feed's raw rows tagged with `__order`, the sort value of their file.
 
-    The position sorts by feed date, then by feed order, unless `order` gives
-    another sort value per row (for example the file's landing time); `order`
-    must be constant within a file.
+    By default files sort by feed date; `order` can give another value per row
+    (for example the file's landing time), constant within a file.
     """
-    rows = rows.withColumn("__order", order if order is not None else date_order(DATE_COLUMN))
-    b = batch_of(contract, feed, rows, keep=[DATE_COLUMN, "__order"],
-                 by=[DATE_COLUMN, "__order"])
-    return b.withColumn("__pos", step_position(F.col("__order"), feed_rank(contract, feed)))
+    return rows.withColumn("__order", order if order is not None else date_order(DATE_COLUMN))
 
 
 def master_output(df: DataFrame, contract: Contract) -> DataFrame:

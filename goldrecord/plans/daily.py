@@ -87,7 +87,7 @@ def next_master(spark: SparkSession, contract: Contract, master: DataFrame | Non
         log.warning("feed %s has no file for %s; skipped", f, date)
     if not present:
         return None, report
-    steps = {f: steps_of(contract, f, rows_of_date(feed_tables[f], date)) for f in present}
+    steps = {f: steps_of(rows_of_date(feed_tables[f], date)) for f in present}
     if master is None:
         if len(present) == 1:
             b = batch_of(contract, present[0], rows_of_date(feed_tables[present[0]], date))

@@ -9,10 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from goldrecord.functions.text import composite_label, size_text, video_id
+from goldrecord.functions.text import composite_label_sql, size_text_sql, video_id_sql
 
 # Tables holding each feed's rows, one row per line of a dated file.
 FEED_TABLES = {"erp": "erp_feed", "catalog": "catalog_feed", "web": "web_feed"}
@@ -24,27 +21,35 @@ WAREHOUSE_TABLES = {"erp": "erp_warehouse"}
 DATE_COLUMN = "feed_date"
 LOADED_COLUMN = "loaded_at"
 
-Derivation = Callable[[], Column]
+# Each derivation writes SQL text from a function giving the SQL reference of
+# a (NULL-filled) read column, so it works on plain columns and struct fields.
+Ref = Callable[[str], str]
 
-DERIVATIONS: dict[str, dict[str, Derivation]] = {
+DERIVATIONS: dict[str, dict[str, Callable[[Ref], str]]] = {
     "erp": {
-        "id": lambda: composite_label("desgrupoarticulo", "codsap", "desproductosap"),
-        "desnombreproducto": lambda: F.col("desproductosap"),
+        "id": lambda r: composite_label_sql(r("desgrupoarticulo"), r("codsap"), r("desproductosap")),
+        "desnombreproducto": lambda r: r("desproductosap"),
     },
     "catalog": {
-        "tallaprevia": lambda: size_text("destallamedidacatalogo"),
+        "tallaprevia": lambda r: size_text_sql(r("destallamedidacatalogo")),
     },
     "web": {
-        "desnombreproducto": lambda: F.col("desnombreproductowebredes"),
-        **{f"deslinkvideoId{i:03d}": (lambda i=i: video_id(f"deslinkvideo{i:03d}"))
+        "desnombreproducto": lambda r: r("desnombreproductowebredes"),
+        **{f"deslinkvideoId{i:03d}": (lambda r, i=i: video_id_sql(r(f"deslinkvideo{i:03d}")))
            for i in range(1, 6)},
     },
 }
 
 
-def derivation(feed: str, column: str) -> Column:
+def plain(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def derivation(feed: str, column: str, ref: Ref = plain) -> str:
+    """SQL text computing a derived column of a feed."""
     try:
-        return DERIVATIONS[feed][column]()
+        build = DERIVATIONS[feed][column]
     except KeyError:
         raise ValueError(f"feed {feed!r} declares derived column {column!r} "
                          "but no derivation is defined for it") from None
+    return build(ref)

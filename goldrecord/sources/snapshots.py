@@ -82,10 +82,18 @@ class SnapshotStore:
                     taken.append(int(name[8:]))
         return max(taken, default=0) + 1
 
-    def publish(self, df: DataFrame, **meta) -> int:
+    def publish(self, df: DataFrame, partition_by: list[str] | None = None, **meta) -> int:
         """Write `df` as the next version and commit it; returns the version number."""
         version = self._next_number()
-        df.write.mode("errorifexists").parquet(self.version_path(version))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(version))
+        self.commit(version, **meta)
+        return version
+
+    def commit(self, version: int, **meta) -> None:
+        """Make a fully written version folder visible to readers."""
         body = json.dumps({"version": version, **meta}, sort_keys=True).encode("utf-8")
         self._fs.mkdirs(self._path(LOG_DIR))
         pending = self._path(LOG_DIR, f".{version:06d}.json.pending")
@@ -96,4 +104,3 @@ class SnapshotStore:
             out.close()
         if not self._fs.rename(pending, self._path(LOG_DIR, f"{version:06d}.json")):
             raise RuntimeError(f"could not commit version {version} in {self.root}")
-        return version

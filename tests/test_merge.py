@@ -23,7 +23,7 @@ def feed_frame(spark, contract, feed, rows, date):
 def run_steps(spark, contract, master, plan):
     steps = {}
     for feed, date, rows in plan:
-        s = steps_of(contract, feed, feed_frame(spark, contract, feed, rows, date))
+        s = steps_of(feed_frame(spark, contract, feed, rows, date))
         steps[feed] = s if feed not in steps else steps[feed].unionByName(s)
     return apply_steps(master, steps, contract)
 
