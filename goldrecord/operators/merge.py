@@ -248,6 +248,11 @@ def apply_summary(master: DataFrame, summary: DataFrame, contract: Contract,
         base = f"(CASE WHEN {inserted} THEN {insert_start(c)} ELSE {sql.text(stored(c))} END)"
         if not owners:
             return base, no_pos
+        if len(owners) == 1 and owners[0][1] == RULE_NEW:
+            f = owners[0][0]
+            last = sql.field(f + "__last", c)
+            return (f"(CASE WHEN {f}__n > 0 THEN {last} ELSE {base} END)",
+                    f"(CASE WHEN {f}__n > 0 THEN {f}__last.pos END)")
         forcing, fills_real, fills_last = [], [], []
         for f, r in owners:
             if r == RULE_NEW:

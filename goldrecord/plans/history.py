@@ -2,11 +2,12 @@
 
 Two forms give the same master:
 
-* `replay_history` publishes a snapshot after every date, oldest first, each
-  date applied as one join to the previous snapshot. Every date's per-key
-  summaries are computed up front in one aggregation and staged by date, so a
-  date reads only its own partition. The run records each applied date in the
-  snapshot log and resumes after the last complete one when restarted.
+* `HistoryReplay` publishes a snapshot after every date, oldest first. Every
+  date's per-key summaries are computed up front in one aggregation and
+  staged by date; a chunk of dates is then applied in one job that writes the
+  master as of each of its dates, and each date is committed in order. The
+  run records each applied date in the snapshot log and resumes after the
+  last complete one when restarted.
 * `rebuild_master` computes the master after any prefix of dates in one pass
   over all steps (see `operators.merge`), without intermediate snapshots. The
   as-of, provenance and count reports use it.
@@ -56,20 +57,69 @@ def rebuild_master(master: DataFrame, feed_tables: Mapping[str, DataFrame], cont
                        contract, provenance=provenance)
 
 
-class HistoryReplay:
-    """A resumable, date-by-date replay of all feed files into a snapshot store.
+def running_summaries(daily: DataFrame) -> DataFrame:
+    """Per-(date, key) summaries accumulated over dates: each row covers all dates up to its own.
+
+    Windows are per key, and a key has at most one row per date, so each
+    window holds at most as many rows as there are dates.
+    """
+    w = Window.partitionBy("__ekey").orderBy("__order").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = []
+    for c in daily.columns:
+        if c in ("__ekey", "__order"):
+            running.append(F.col(c))
+        elif c.endswith("__n"):
+            running.append(F.sum(c).over(w).alias(c))
+        elif c.endswith("__first_pos") or c.endswith("__first") or "__fillreal__" in c:
+            running.append(F.min(c).over(w).alias(c))
+        else:
+            running.append(F.max(c).over(w).alias(c))
+    return daily.select(*running)
+
+
+def dated_states(master: DataFrame, daily: DataFrame, contract: Contract) -> DataFrame:
+    """Every document's state after each date that touched it, plus its stored state.
+
+    Rows carry `__order`: the date, or NULL for the state before any date of
+    `daily` (absent for documents inserted by one of those dates).
+    """
+    master = align_master(master, contract.master)
+    states = apply_summary(master, running_summaries(daily), contract, carry=["__order"])
+    stored = master.withColumn("__order", F.lit(None).cast(states.schema["__order"].dataType))
+    return states.where(F.col("__order").isNotNull()).unionByName(stored)
+
+
+def snapshots_by_date(states: DataFrame, dates: list[int]) -> DataFrame:
+    """Each document's state as of every listed date, tagged with that date in `as_of`."""
+    order = Window.partitionBy("_id").orderBy(F.col("__order").asc_nulls_first())
+    spans = states.withColumn("__until", F.lead("__order").over(order))
+    calendar = F.array(*[F.lit(int(d)) for d in dates])
+    covered = F.filter(calendar, lambda d: (F.col("__order").isNull() | (d >= F.col("__order")))
+                       & (F.col("__until").isNull() | (d < F.col("__until"))))
+    out = spans.withColumn("as_of", F.explode(covered)).drop("__order", "__until")
+    return out.withColumn("as_of", F.col("as_of").cast("string"))
+
 
-    The store's log records, with every snapshot, the date it completes. A
-    restarted run continues after the last logged date; a date whose snapshot
-    was not committed is applied again from the previous complete snapshot.
+class HistoryReplay:
+    """A resumable replay of all feed files into a snapshot store, oldest date first.
+
+    Dates are applied in chunks: one job computes the master as of every date
+    of a chunk from the last committed snapshot and writes all of them, then
+    each date's snapshot is committed in date order with the date in the log.
+    A restarted run continues after the last committed date; dates of a chunk
+    that was stopped before its commit are applied again from the previous
+    complete snapshot.
     """
 
     def __init__(self, spark: SparkSession, contract: Contract,
-                 feed_tables: Mapping[str, DataFrame], store: SnapshotStore):
+                 feed_tables: Mapping[str, DataFrame], store: SnapshotStore,
+                 dates_per_job: int = 64):
         self.spark = spark
         self.contract = contract
         self.feed_tables = feed_tables
         self.store = store
+        self.dates_per_job = dates_per_job
         self.stage_store = SnapshotStore(spark, store.root + "/_staged_steps")
 
     def _staged(self) -> DataFrame:
@@ -85,8 +135,8 @@ class HistoryReplay:
         return [r[0] for r in staged.select("__order").distinct().orderBy("__order").collect()]
 
     def last_applied(self) -> int | None:
-        meta = self.store.metadata()
-        return meta.get("applied")
+        applied = self.store.metadata().get("as_of")
+        return int(applied) if applied is not None else None
 
     def run(self, initial: DataFrame, stop_after: int | None = None) -> int | None:
         """Apply the remaining dates; stop after `stop_after` of them when given.
@@ -98,12 +148,13 @@ class HistoryReplay:
         todo = [d for d in self.dates() if done is None or d > done]
         if stop_after is not None:
             todo = todo[:stop_after]
-        for d in todo:
-            current = self.store.read() if self.store.exists() else align_master(
-                initial, self.contract.master)
-            summary = staged.where(F.col("__order") == F.lit(d)).drop("__order")
-            self.store.publish(apply_summary(current, summary, self.contract), applied=d)
-            log.info("replay applied %s", d)
+        for i in range(0, len(todo), self.dates_per_job):
+            chunk = todo[i:i + self.dates_per_job]
+            current = self.store.read() if self.store.exists() else initial
+            daily = staged.where(F.col("__order").between(chunk[0], chunk[-1]))
+            snaps = snapshots_by_date(dated_states(current, daily, self.contract), chunk)
+            self.store.publish_many(snaps, "as_of", [str(d) for d in chunk])
+            log.info("replay applied %s to %s", chunk[0], chunk[-1])
         return self.last_applied()
 
 
@@ -188,32 +239,16 @@ def replay_insert_counts(spark: SparkSession, folder: str) -> DataFrame:
 def master_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's versions over the feed dates, with validity and changed columns.
 
-    The per-(date, key) summaries are accumulated over dates with running
-    window aggregates per key, which gives each key's state after every date
-    it was touched; a key has at most one row per date, so each window stays
-    small. Dates that change nothing make no version.
+    The per-(date, key) summaries are accumulated over dates, which gives each
+    document's state after every date that touched it in one pass. Dates that
+    change nothing make no version; each window holds one document's dates.
     """
     t = Tables(spark, folder)
     contract = t.contract
     steps = feed_steps(_rows({f: t.feed(f) for f in contract.order}), contract)
     daily = step_summaries(steps, contract, by=["__order"])
-    w = Window.partitionBy("__ekey").orderBy("__order").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = []
-    for c in daily.columns:
-        if c in ("__ekey", "__order"):
-            running.append(F.col(c))
-        elif c.endswith("__n"):
-            running.append(F.sum(c).over(w).alias(c))
-        elif c.endswith("__first_pos") or c.endswith("__first") or "__fillreal__" in c:
-            running.append(F.min(c).over(w).alias(c))
-        else:
-            running.append(F.max(c).over(w).alias(c))
-    cumulative = daily.select(*running)
     master = align_master(t.master(), contract.master)
-    states = apply_summary(master, cumulative, contract, carry=["__order"])
-    stored = master.withColumn("__order", F.lit(None).cast("long"))
-    with_start = states.where(F.col("__order").isNotNull()).unionByName(stored)
+    with_start = dated_states(master, daily, contract)
     cols = [c for c in master.columns if c != "_id"]
     order = Window.partitionBy("_id").orderBy(F.col("__order").asc_nulls_first())
     diffs = F.filter(F.array(*[
@@ -224,12 +259,11 @@ def master_version_history(spark: SparkSession, folder: str) -> DataFrame:
                                F.row_number().over(order).alias("__n"),
                                F.array_sort(diffs).alias("changed_columns"))
     kept = marked.where((F.col("__n") == 1) | (F.size("changed_columns") > 0))
-    vorder = Window.partitionBy("_id").orderBy(F.col("__order").asc_nulls_first())
     valid_from = F.col("__order").cast("string")
     return kept.select(
         "_id", contract.master.key,
-        (F.row_number().over(vorder) - 1).cast("int").alias("version"),
+        (F.row_number().over(order) - 1).cast("int").alias("version"),
         valid_from.alias("valid_from"),
-        F.lead(valid_from).over(vorder).alias("valid_to"),
+        F.lead(valid_from).over(order).alias("valid_to"),
         F.when(F.col("__n") == 1, F.array().cast("array<string>"))
         .otherwise(F.col("changed_columns")).alias("changed_columns"))

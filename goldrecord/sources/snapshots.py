@@ -65,12 +65,17 @@ class SnapshotStore:
         finally:
             stream.close()
 
+    def path_of(self, version: int) -> str:
+        """Where a committed version's files are; a version may name its own folder."""
+        rel = self.metadata(version).get("path")
+        return f"{self.root}/{rel}" if rel else self.version_path(version)
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The committed version (default: newest), or None when the store is empty."""
         version = self.latest() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(self.version_path(version))
+        return self.spark.read.parquet(self.path_of(version))
 
     def _next_number(self) -> int:
         """One above every committed version and every folder left by a stopped writer."""
@@ -78,8 +83,9 @@ class SnapshotStore:
         if self._fs.exists(self._path()):
             for st in self._fs.listStatus(self._path()):
                 name = st.getPath().getName()
-                if name.startswith("version=") and name[8:].isdigit():
-                    taken.append(int(name[8:]))
+                for prefix in ("version=", "batch="):
+                    if name.startswith(prefix) and name[len(prefix):].isdigit():
+                        taken.append(int(name[len(prefix):]))
         return max(taken, default=0) + 1
 
     def publish(self, df: DataFrame, partition_by: list[str] | None = None, **meta) -> int:
@@ -92,6 +98,21 @@ class SnapshotStore:
         self.commit(version, **meta)
         return version
 
+    def publish_many(self, df: DataFrame, column: str, values: list[str], **meta) -> list[int]:
+        """Write several versions in one job, one per value of `column`, committed in order.
+
+        Version i holds the rows whose `column` equals values[i]. All files
+        are written before the first commit, so a stopped job commits none.
+        """
+        first = self._next_number()
+        folder = f"batch={first:06d}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/{folder}")
+        versions = []
+        for i, value in enumerate(values):
+            self.commit(first + i, path=f"{folder}/{column}={value}", **{column: value}, **meta)
+            versions.append(first + i)
+        return versions
+
     def commit(self, version: int, **meta) -> None:
         """Make a fully written version folder visible to readers."""
         body = json.dumps({"version": version, **meta}, sort_keys=True).encode("utf-8")
