@@ -77,9 +77,10 @@ def feed_steps(rows: Mapping[str, DataFrame], contract: Contract) -> DataFrame:
     rows[feed] holds a feed's raw rows with an `__order` column that is
     constant within each file (its date, or its landing time). A step is one
     (feed, __order) file; its batch keeps one row per key, the greatest tuple
-    of NULL-filled read columns. Output: `__order`, `__pos` (order then feed
-    rank), `__key` and one struct `<feed>__row` per feed, set on that feed's
-    rows only. All feeds share one aggregation, so one shuffle serves them all.
+    of NULL-filled read columns. Output: one row per (`__order`, `__key`) with
+    one struct `<feed>__row` per feed, NULL where that feed's file lacks the
+    key. All feeds share one aggregation, so one shuffle serves them all, and
+    summaries grouped by (__order, __key) reuse its partitioning.
     """
     feeds = [f for f in contract.order if f in rows]
     parts = []
@@ -88,16 +89,20 @@ def feed_steps(rows: Mapping[str, DataFrame], contract: Contract) -> DataFrame:
         body = ", ".join(f"{sql.lit(c)}, {sql.text(sql.ident(c))}" for c in spec.read)
         parts.append(rows[f].selectExpr(
             "CAST(__order AS BIGINT) AS __order",
-            f"CAST(__order AS BIGINT) * {FEED_SLOTS} + {contract.order.index(f)} AS __pos",
             sql.alias(sql.text(sql.ident(spec.key)), "__key"),
             sql.alias(f"named_struct({body})", f"{f}__row")))
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p, allowMissingColumns=True)
-    return u.groupBy("__order", "__pos", "__key").agg(
+    return u.groupBy("__order", "__key").agg(
         *[F.expr(sql.alias(f"max({sql.ident(f + '__row')})", f"{f}__row")) for f in feeds])
 
 
+def step_position_sql(contract: Contract, feed: str) -> str:
+    """SQL for a step's position: its order value, then the feed's rank."""
+    return f"(__order * {FEED_SLOTS} + {contract.order.index(feed)})"
+
+
 def step_feeds(steps: DataFrame) -> list[str]:
     return [c[: -len("__row")] for c in steps.columns if c.endswith("__row")]
 
@@ -157,8 +162,10 @@ def step_summaries(steps: DataFrame, contract: Contract, by: Sequence[str] = ())
         def val(c, f=f, row=row):
             return normalised_value(contract, f, c, lambda name: f"{row}.{sql.ident(name)}")
 
-        def ps(cols=(), value=None, row=row):
-            parts = ["'pos'", "__pos"]
+        pos = step_position_sql(contract, f)
+
+        def ps(cols=(), value=None, pos=pos):
+            parts = ["'pos'", pos]
             if value is not None:
                 parts += ["'v'", value]
             for c in cols:
@@ -167,8 +174,8 @@ def step_summaries(steps: DataFrame, contract: Contract, by: Sequence[str] = ())
 
         here = f"{row} IS NOT NULL"
         aggs += [sql.alias(f"count({row})", f"{f}__n"),
-                 sql.alias(f"min(CASE WHEN {here} THEN __pos END)", f"{f}__first_pos"),
-                 sql.alias(f"max(CASE WHEN {here} THEN __pos END)", f"{f}__last_pos")]
+                 sql.alias(f"min(CASE WHEN {here} THEN {pos} END)", f"{f}__first_pos"),
+                 sql.alias(f"max(CASE WHEN {here} THEN {pos} END)", f"{f}__last_pos")]
         if plan.last_cols:
             aggs.append(sql.alias(f"max(CASE WHEN {here} THEN {ps(plan.last_cols)} END)",
                                   f"{f}__last"))

@@ -27,6 +27,7 @@ from goldrecord.operators.merge import (
     apply_steps,
     apply_summary,
     feed_steps,
+    step_position_sql,
     step_summaries,
 )
 from goldrecord.operators.normalise import align_master
@@ -90,23 +91,21 @@ def dated_states(master: DataFrame, daily: DataFrame, contract: Contract) -> Dat
     return states.where(F.col("__order").isNotNull()).unionByName(stored)
 
 
-def snapshots_by_date(states: DataFrame, dates: list[int]) -> DataFrame:
-    """Each document's state as of every listed date, tagged with that date in `as_of`."""
+def validity_spans(states: DataFrame) -> DataFrame:
+    """States with `__from` (their date) and `__until` (the document's next state's date)."""
     order = Window.partitionBy("_id").orderBy(F.col("__order").asc_nulls_first())
-    spans = states.withColumn("__until", F.lead("__order").over(order))
-    calendar = F.array(*[F.lit(int(d)) for d in dates])
-    covered = F.filter(calendar, lambda d: (F.col("__order").isNull() | (d >= F.col("__order")))
-                       & (F.col("__until").isNull() | (d < F.col("__until"))))
-    out = spans.withColumn("as_of", F.explode(covered)).drop("__order", "__until")
-    return out.withColumn("as_of", F.col("as_of").cast("string"))
+    return (states.withColumn("__until", F.lead("__order").over(order).cast("long"))
+            .withColumn("__from", F.col("__order").cast("long")).drop("__order"))
 
 
 class HistoryReplay:
     """A resumable replay of all feed files into a snapshot store, oldest date first.
 
-    Dates are applied in chunks: one job computes the master as of every date
-    of a chunk from the last committed snapshot and writes all of them, then
-    each date's snapshot is committed in date order with the date in the log.
+    Dates are applied in chunks: one job computes, from the last committed
+    snapshot, every state each document takes during the chunk with the dates
+    it is valid for, and writes them once; then each date's snapshot (the
+    states valid on that date) is committed in date order with the date in
+    the log.
     A restarted run continues after the last committed date; dates of a chunk
     that was stopped before its commit are applied again from the previous
     complete snapshot.
@@ -127,7 +126,11 @@ class HistoryReplay:
         if not self.stage_store.exists():
             steps = feed_steps(_rows(self.feed_tables), self.contract)
             summary = step_summaries(steps, self.contract, by=["__order"])
-            self.stage_store.publish(summary, partition_by=["__order"], kind="staged_steps")
+            # Sorted by date within each file, so a chunk's date filter skips
+            # row groups by their statistics; no folder per date, so the file
+            # count does not grow with the number of dates.
+            self.stage_store.publish(summary.sortWithinPartitions("__order"),
+                                     kind="staged_steps")
         return self.stage_store.read()
 
     def dates(self) -> list[int]:
@@ -152,8 +155,8 @@ class HistoryReplay:
             chunk = todo[i:i + self.dates_per_job]
             current = self.store.read() if self.store.exists() else initial
             daily = staged.where(F.col("__order").between(chunk[0], chunk[-1]))
-            snaps = snapshots_by_date(dated_states(current, daily, self.contract), chunk)
-            self.store.publish_many(snaps, "as_of", [str(d) for d in chunk])
+            spans = validity_spans(dated_states(current, daily, self.contract))
+            self.store.publish_spans(spans, chunk)
             log.info("replay applied %s to %s", chunk[0], chunk[-1])
         return self.last_applied()
 
@@ -219,8 +222,10 @@ def replay_insert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and date of the replay: products created, documents updated, batch keys."""
     t = Tables(spark, folder)
     key = t.contract.master.key
-    steps = feed_steps(_rows({f: t.feed(f) for f in t.contract.order}), t.contract) \
-        .select("__pos", "__key")
+    by_date = feed_steps(_rows({f: t.feed(f) for f in t.contract.order}), t.contract)
+    steps = by_date.select("__key", F.explode(F.filter(F.array(*[
+        F.when(F.col(f"{f}__row").isNotNull(), F.expr(step_position_sql(t.contract, f)))
+        for f in t.contract.order]), lambda p: p.isNotNull())).alias("__pos"))
     stored = t.master().groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__docs"))
     first = steps.groupBy("__key").agg(F.min("__pos").alias("__first"))
     j = steps.join(first, "__key").join(stored, "__key", "left")

@@ -75,7 +75,13 @@ class SnapshotStore:
         version = self.latest() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(self.path_of(version))
+        meta = self.metadata(version)
+        df = self.spark.read.parquet(self.path_of(version))
+        if meta.get("spans"):
+            d = int(meta["as_of"])
+            df = df.where("(__from IS NULL OR __from <= {0}) AND (__until IS NULL OR __until > {0})"
+                          .format(d)).drop("__from", "__until")
+        return df
 
     def _next_number(self) -> int:
         """One above every committed version and every folder left by a stopped writer."""
@@ -98,18 +104,20 @@ class SnapshotStore:
         self.commit(version, **meta)
         return version
 
-    def publish_many(self, df: DataFrame, column: str, values: list[str], **meta) -> list[int]:
-        """Write several versions in one job, one per value of `column`, committed in order.
+    def publish_spans(self, df: DataFrame, dates: list[int], **meta) -> list[int]:
+        """Write row versions with validity ranges once; commit one snapshot per date.
 
-        Version i holds the rows whose `column` equals values[i]. All files
-        are written before the first commit, so a stopped job commits none.
+        `df` has integer columns `__from` (NULL: valid since before the first
+        date) and `__until` (NULL: still valid). The snapshot of date d is the
+        rows with __from <= d < __until. All files are written before the first
+        commit, so a stopped job commits nothing, and no row is copied per date.
         """
         first = self._next_number()
         folder = f"batch={first:06d}"
-        df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/{folder}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
         versions = []
-        for i, value in enumerate(values):
-            self.commit(first + i, path=f"{folder}/{column}={value}", **{column: value}, **meta)
+        for i, d in enumerate(dates):
+            self.commit(first + i, path=folder, as_of=str(d), spans=True, **meta)
             versions.append(first + i)
         return versions
 
