@@ -136,3 +136,53 @@ def override_unless_blank(spark: SparkSession, folder: str) -> DataFrame:
     """The web name rule over every stored and incoming product name pair."""
     pairs = _name_pairs(spark, folder, "web", "desnombreproductowebredes")
     return pairs.withColumn("result", override_rule("old_value", "new_value"))
+
+
+# Reference SQL (DuckDB dialect) stating what some of these jobs return, over
+# the stored tables registered as views under their names.
+
+COMPOSITE_LABEL_SQL = """
+SELECT DISTINCT codsap, desgrupoarticulo, desproductosap,
+       coalesce(desgrupoarticulo, '') || ' - ' || coalesce(codsap, '') || ' - '
+       || coalesce(desproductosap, '') AS label
+FROM erp_feed
+"""
+
+SIZE_TEXT_SQL = """
+SELECT DISTINCT destallamedidacatalogo,
+       CASE WHEN destallamedidacatalogo IS NULL THEN ''
+            WHEN strpos(destallamedidacatalogo, 'Medidas') > 0
+            THEN substr(destallamedidacatalogo, strpos(destallamedidacatalogo, 'Medidas'))
+            ELSE destallamedidacatalogo END AS tallaprevia
+FROM catalog_feed
+"""
+
+VIDEO_ID_SQL = r"""
+WITH links AS (
+  SELECT deslinkvideo001 AS link FROM web_feed UNION SELECT deslinkvideo002 FROM web_feed
+  UNION SELECT deslinkvideo003 FROM web_feed UNION SELECT deslinkvideo004 FROM web_feed
+  UNION SELECT deslinkvideo005 FROM web_feed
+)
+SELECT link,
+       CASE WHEN regexp_matches(link, '\Ahttps?://(?:[A-Za-z0-9-]+\.)?(?:youtu\.be/|youtube\.com\S*[^\w\s-])([\w -]{11})(?:[?=&+%./][?=&+%\w./-]*)?\z')
+            THEN regexp_extract(link, '\Ahttps?://(?:[A-Za-z0-9-]+\.)?(?:youtu\.be/|youtube\.com\S*[^\w\s-])([\w -]{11})(?:[?=&+%./][?=&+%\w./-]*)?\z', 1)
+            ELSE link END AS video_id
+FROM links WHERE link IS NOT NULL
+"""
+
+FILL_IF_BLANK_SQL = """
+SELECT DISTINCT coalesce(m.desnombreproducto, '') AS old_value,
+       coalesce(e.desproductosap, '') AS new_value,
+       CASE WHEN coalesce(m.desnombreproducto, '') IN ('', 'NA') THEN coalesce(e.desproductosap, '')
+            ELSE coalesce(m.desnombreproducto, '') END AS result
+FROM master_products m JOIN erp_feed e ON m.codsap = e.codsap
+"""
+
+OVERRIDE_UNLESS_BLANK_SQL = """
+SELECT DISTINCT coalesce(m.desnombreproducto, '') AS old_value,
+       coalesce(w.desnombreproductowebredes, '') AS new_value,
+       CASE WHEN coalesce(w.desnombreproductowebredes, '') IN ('', 'NA')
+            THEN coalesce(m.desnombreproducto, '')
+            ELSE coalesce(w.desnombreproductowebredes, '') END AS result
+FROM master_products m JOIN web_feed w ON m.codsap = w.codsap
+"""

@@ -371,3 +371,142 @@ def name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return (e.where(real("erp_name")).join(w.where(real("web_name")), "codsap")
             .where(F.col("erp_name") != F.col("web_name"))
             .select("codsap", "erp_name", "erp_date", "web_name", "web_date"))
+
+
+# Reference SQL (DuckDB dialect) stating what some of these reports return,
+# over the stored tables registered as views under their names.
+
+FEED_KEY_PROFILE_SQL = """
+WITH k AS (
+  SELECT 'erp' AS feed, feed_date, codsap, count(*) AS n FROM erp_feed GROUP BY 2, 3
+  UNION ALL SELECT 'catalog', feed_date, codsap, count(*) FROM catalog_feed GROUP BY 2, 3
+  UNION ALL SELECT 'web', feed_date, codsap, count(*) FROM web_feed GROUP BY 2, 3
+), d AS (
+  SELECT 'erp' AS feed, feed_date, count(*) AS dr FROM (SELECT DISTINCT * FROM erp_feed) GROUP BY 2
+  UNION ALL SELECT 'catalog', feed_date, count(*) FROM (SELECT DISTINCT * FROM catalog_feed) GROUP BY 2
+  UNION ALL SELECT 'web', feed_date, count(*) FROM (SELECT DISTINCT * FROM web_feed) GROUP BY 2
+)
+SELECT k.feed, k.feed_date, sum(n) AS rows, count(codsap) AS distinct_keys,
+       sum(CASE WHEN coalesce(codsap, '') = '' THEN n ELSE 0 END) AS blank_keys,
+       count(*) FILTER (WHERE codsap IS NOT NULL AND n >= 2) AS repeated_keys,
+       sum(n) - max(d.dr) AS duplicate_lines
+FROM k JOIN d ON k.feed = d.feed AND k.feed_date = d.feed_date
+GROUP BY k.feed, k.feed_date
+"""
+
+MASTER_DUPLICATE_KEYS_SQL = """
+SELECT codsap, count(*) AS documents, list_sort(list(_id)) AS ids
+FROM master_products GROUP BY codsap HAVING count(*) >= 2
+"""
+
+WAREHOUSE_DUPLICATE_KEYS_SQL = """
+WITH r AS (SELECT codsap, count(*) AS rows FROM erp_warehouse
+           WHERE codsap IS NOT NULL GROUP BY codsap HAVING count(*) >= 2),
+     d AS (SELECT codsap, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM erp_warehouse)
+           WHERE codsap IS NOT NULL GROUP BY codsap)
+SELECT r.codsap, r.rows, d.distinct_rows FROM r JOIN d ON r.codsap = d.codsap
+"""
+
+MISSING_FEED_DATES_SQL = """
+WITH seen AS (
+  SELECT DISTINCT 'erp' AS feed, feed_date FROM erp_feed
+  UNION SELECT DISTINCT 'catalog', feed_date FROM catalog_feed
+  UNION SELECT DISTINCT 'web', feed_date FROM web_feed
+), days AS (
+  SELECT strftime(d, '%Y%m%d') AS feed_date
+  FROM (SELECT unnest(generate_series(strptime(min(feed_date), '%Y%m%d'),
+                                      strptime(max(feed_date), '%Y%m%d'),
+                                      INTERVAL 1 DAY)) AS d FROM seen)
+), feeds AS (SELECT unnest(['erp', 'catalog', 'web']) AS feed)
+SELECT feeds.feed, days.feed_date FROM feeds, days
+WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.feed = feeds.feed AND seen.feed_date = days.feed_date)
+"""
+
+SIZE_MARKER_CASE_SQL = """
+SELECT destallamedidacatalogo, count(*) AS rows FROM catalog_feed
+WHERE contains(lower(destallamedidacatalogo), 'medidas') AND NOT contains(destallamedidacatalogo, 'Medidas')
+GROUP BY destallamedidacatalogo
+"""
+
+UNMATCHED_VIDEO_LINKS_SQL = r"""
+WITH l AS (
+  SELECT codsap, deslinkvideo001 AS link FROM web_feed UNION ALL SELECT codsap, deslinkvideo002 FROM web_feed
+  UNION ALL SELECT codsap, deslinkvideo003 FROM web_feed UNION ALL SELECT codsap, deslinkvideo004 FROM web_feed
+  UNION ALL SELECT codsap, deslinkvideo005 FROM web_feed
+)
+SELECT link, count(*) AS rows, count(DISTINCT codsap) AS n_codes FROM l
+WHERE link IS NOT NULL
+  AND (contains(lower(link), 'youtube.com') OR contains(lower(link), 'youtu.be'))
+  AND NOT regexp_matches(link, '\Ahttps?://(?:[A-Za-z0-9-]+\.)?(?:youtu\.be/|youtube\.com\S*[^\w\s-])([\w -]{11})(?:[?=&+%./][?=&+%\w./-]*)?\z')
+GROUP BY link
+"""
+
+VARIANT_REFERENCE_SQL = """
+WITH codes AS (
+  SELECT codsap FROM master_products UNION SELECT codsap FROM erp_feed
+  UNION SELECT codsap FROM catalog_feed UNION SELECT codsap FROM web_feed
+)
+SELECT codsap, desdefaultvariant, count(*) AS rows FROM web_feed w
+WHERE desdefaultvariant IS NOT NULL AND desdefaultvariant NOT IN ('', 'NA')
+  AND NOT EXISTS (SELECT 1 FROM codes c WHERE c.codsap = w.desdefaultvariant)
+GROUP BY codsap, desdefaultvariant
+"""
+
+STALE_PRODUCTS_SQL = """
+WITH fed AS (
+  SELECT coalesce(codsap, '') AS codsap FROM erp_feed
+  UNION SELECT coalesce(codsap, '') FROM catalog_feed
+  UNION SELECT coalesce(codsap, '') FROM web_feed
+)
+SELECT _id, codsap FROM master_products m
+WHERE NOT EXISTS (SELECT 1 FROM fed WHERE fed.codsap = m.codsap)
+"""
+
+CHANNEL_ONLY_SQL = """
+WITH c AS (SELECT codsap, min(feed_date) AS d FROM catalog_feed
+           WHERE codsap IS NOT NULL AND codsap <> '' GROUP BY codsap),
+     w AS (SELECT codsap, min(feed_date) AS d FROM web_feed
+           WHERE codsap IS NOT NULL AND codsap <> '' GROUP BY codsap),
+     known AS (SELECT codsap FROM erp_feed WHERE codsap IS NOT NULL
+               UNION SELECT codsap FROM master_products)
+SELECT coalesce(c.codsap, w.codsap) AS codsap, c.codsap IS NOT NULL AS in_catalog,
+       w.codsap IS NOT NULL AS in_web, least(c.d, w.d) AS first_date
+FROM c FULL JOIN w ON c.codsap = w.codsap
+WHERE coalesce(c.codsap, w.codsap) NOT IN (SELECT codsap FROM known)
+"""
+
+FEED_COVERAGE_SQL = """
+WITH r AS (
+  SELECT coalesce(codsap, '') AS codsap, 'erp' AS feed, feed_date FROM erp_feed
+  UNION ALL SELECT coalesce(codsap, ''), 'catalog', feed_date FROM catalog_feed
+  UNION ALL SELECT coalesce(codsap, ''), 'web', feed_date FROM web_feed
+), p AS (
+  SELECT codsap, count(*) FILTER (WHERE feed = 'erp') AS erp_rows,
+         count(*) FILTER (WHERE feed = 'catalog') AS catalog_rows,
+         count(*) FILTER (WHERE feed = 'web') AS web_rows,
+         min(feed_date) AS first_date, max(feed_date) AS last_date
+  FROM r GROUP BY codsap
+), m AS (SELECT DISTINCT codsap FROM master_products)
+SELECT coalesce(p.codsap, m.codsap) AS codsap, m.codsap IS NOT NULL AS in_master,
+       coalesce(erp_rows, 0) AS erp_rows, coalesce(catalog_rows, 0) AS catalog_rows,
+       coalesce(web_rows, 0) AS web_rows, first_date, last_date
+FROM p FULL JOIN m ON p.codsap = m.codsap
+"""
+
+EAN_SHARED_CODES_SQL = """
+SELECT codean13, list_sort(list(DISTINCT codsap)) AS codes, count(DISTINCT codsap) AS n_codes
+FROM erp_feed
+WHERE codean13 IS NOT NULL AND codean13 <> '' AND codsap IS NOT NULL AND codsap <> ''
+GROUP BY codean13 HAVING count(DISTINCT codsap) >= 2
+"""
+
+LATE_FILE_SQL = """
+WITH f AS (
+  SELECT 'erp' AS feed, feed_date, min(loaded_at) AS landed_at FROM erp_feed GROUP BY 2
+  UNION ALL SELECT 'catalog', feed_date, min(loaded_at) FROM catalog_feed GROUP BY 2
+  UNION ALL SELECT 'web', feed_date, min(loaded_at) FROM web_feed GROUP BY 2
+)
+SELECT a.feed, a.feed_date, a.landed_at, count(*) AS overtaken_by
+FROM f a JOIN f b ON a.feed = b.feed AND b.feed_date > a.feed_date AND b.landed_at < a.landed_at
+GROUP BY a.feed, a.feed_date, a.landed_at
+"""

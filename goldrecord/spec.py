@@ -84,6 +84,12 @@ class Contract:
 DEFAULT_FEED_ORDER = ("erp", "catalog", "web")
 
 
+def _layout_order(row) -> tuple:
+    """Contract position order; a column without a position follows the others, by name."""
+    pos = row["position"]
+    return (pos is None, pos if pos is not None else 0, row["column_name"])
+
+
 def contract_from_rows(rows, order: tuple[str, ...] = DEFAULT_FEED_ORDER) -> Contract:
     """Build a contract from column-contract rows (dicts or Rows).
 
@@ -96,12 +102,12 @@ def contract_from_rows(rows, order: tuple[str, ...] = DEFAULT_FEED_ORDER) -> Con
         by_feed.setdefault(r["feed"], []).append(r)
     if "master" not in by_feed:
         raise ValueError("the column contract has no 'master' rows")
-    master_rows = sorted(by_feed.pop("master"), key=lambda r: r["position"])
+    master_rows = sorted(by_feed.pop("master"), key=_layout_order)
     master = MasterSpec(columns=tuple(r["column_name"] for r in master_rows))
     feeds = {}
     for name, frows in by_feed.items():
         read = tuple(r["column_name"] for r in sorted(
-            (r for r in frows if r["is_read"]), key=lambda r: r["position"]))
+            (r for r in frows if r["is_read"]), key=_layout_order))
         derived = tuple(r["column_name"] for r in frows if r["is_derived"])
         rules = {r["column_name"]: r["rule"] for r in frows if r["rule"] is not None}
         unknown = {v for v in rules.values() if v not in RULES + (RULE_KEY,)}
