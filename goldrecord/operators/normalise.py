@@ -68,6 +68,7 @@ def normalise_feed(df: DataFrame, spec: FeedSpec, master: MasterSpec,
     input order or partitioning.
     """
     check_contract(df, spec)
+    keep = list(keep) + [c for c in (dedupe_by or ()) if c not in keep]
     unknown = [c for c in spec.produced if c not in master.columns]
     if unknown:
         raise ValueError(f"feed {spec.name!r} produces columns outside the master: {unknown}")
