@@ -99,3 +99,38 @@ def test_name_pairs_on_the_master(spark):
     pairs = analytics.similar_name_pairs(spark, data_dir("sf0.01"))
     assert pairs.where((F.col("codsap_a") >= F.col("codsap_b"))
                        | (F.col("similarity") < 0.8)).isEmpty()
+
+
+def test_name_pairs_match_brute_force_on_the_master(spark, folder):
+    from goldrecord.functions.udfs import normalise_text
+    m = Tables(spark, folder).master().where(F.col("codsap") != "")
+    first = {}
+    for r in m.select("codsap", "_id", "desproductosap").collect():
+        if r.codsap not in first or r._id < first[r.codsap][0]:
+            first[r.codsap] = (r._id, r.desproductosap)
+    named = {c: normalise_text(n) for c, (_, n) in first.items()
+             if n is not None and n not in ("", "NA")}
+    want = {}
+    for a, b in itertools.combinations(sorted(named), 2):
+        x, y = named[a], named[b]
+        ga, gb = _grams(x), _grams(y)
+        if x != y and ga and gb and len(ga & gb) * 5 >= 4 * len(ga | gb):
+            want[(a, b)] = len(ga & gb) / len(ga | gb)
+    got = {(r.codsap_a, r.codsap_b): r.similarity
+           for r in analytics.similar_name_pairs(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-12
+
+
+def test_name_pairs_skip_codes_sharing_one_name(spark, tmp_path):
+    # Made-up master: many codes share one name, two other names are near copies of it.
+    rows = [(f"{i:024x}", f"C{i:04d}", "labial rojo intenso") for i in range(40)]
+    rows += [("f" * 24, "D0001", "labial rojo intensa"), ("e" * 24, "D0002", "LABIAL  rojo intenso")]
+    master = spark.createDataFrame(rows, "_id string, codsap string, desproductosap string")
+    folder = str(tmp_path)
+    master.write.parquet(f"{folder}/master_products.parquet")
+    got = analytics.similar_name_pairs(spark, folder).collect()
+    # D0002 normalises to the shared name, so it pairs with nobody; D0001 pairs with all 41.
+    assert len(got) == 41
+    assert all(r.codsap_b == "D0001" or r.codsap_a == "D0001" for r in got)
