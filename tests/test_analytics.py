@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import random
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from goldrecord.operators.graph import connected_components
@@ -19,7 +21,8 @@ def _grams(s):
     return {s[i:i + 3] for i in range(len(s) - 2)}
 
 
-def test_similarity_join_finds_every_pair_exactly(spark):
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(9, 10)])
+def test_similarity_join_finds_every_pair_exactly(spark, threshold):
     rng = random.Random(3)
     stems = ["labial rojo intenso", "crema hidratante", "perfume floral", "ab"]
     names = []
@@ -29,12 +32,12 @@ def test_similarity_join_finds_every_pair_exactly(spark):
             s[rng.randrange(len(s))] = rng.choice("abcxyz ")
         names.append((f"c{i:03d}", "".join(s)))
     df = spark.createDataFrame(names, "id string, name string")
-    got = {(r.id_a, r.id_b): r.similarity
-           for r in similar_pairs(trigram_sets(df, "name").select("id", "grams"), 0.8).collect()}
+    sets = trigram_sets(df, "name").select("id", "grams")
+    got = {(r.id_a, r.id_b): r.similarity for r in similar_pairs(sets, threshold).collect()}
     want = {}
     for (a, x), (b, y) in itertools.combinations(sorted(names), 2):
         ga, gb = _grams(x), _grams(y)
-        if ga and gb and len(ga & gb) * 5 >= 4 * len(ga | gb):
+        if ga and gb and len(ga & gb) * threshold.denominator >= threshold.numerator * len(ga | gb):
             want[(a, b)] = len(ga & gb) / len(ga | gb)
     assert set(got) == set(want)
     for k, v in want.items():
