@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 
 from goldrecord.functions import sql
 from goldrecord.functions.text import (
+    WHITE_SPACE_CHARS,
     JAVA_WHITE_SPACE,
     SIZE_MARKER,
     matches_video_url,
@@ -130,18 +131,19 @@ def _text_columns(df: DataFrame) -> list[str]:
 
 
 def _unpivot_counts(df: DataFrame, table: str, measures: dict[str, str]) -> DataFrame:
-    """One aggregation over all text columns, then one row per column."""
+    """Per text column, the given counts: cells unpivoted, then one narrow aggregation.
+
+    Each measure is SQL over `{c}`, the cell value. Grouping by column name
+    combines on the map side to one row per column and task, and the narrow
+    aggregate keeps whole-stage code generation, which one aggregate with a
+    buffer per column and measure would lose on wide tables.
+    """
     cols = _text_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        for m, tmpl in measures.items():
-            aggs.append(sql.alias(tmpl.replace("{c}", sql.ident(c)), f"{m}_{i}"))
-    wide = df.agg(*[F.expr(a) for a in aggs])
-    rows = ", ".join(
-        "named_struct('column_name', " + sql.lit(c) + ", " +
-        ", ".join(f"'{m}', `{m}_{i}`" for m in measures) + ")" for i, c in enumerate(cols))
-    return wide.selectExpr(f"inline(array({rows}))").select(
-        F.lit(table).alias("table_name"), "column_name", *measures)
+    cells = df.select(*[F.col(sql.ident(c)) for c in cols]).unpivot(
+        [], cols, "column_name", "__cell")
+    return cells.groupBy("column_name").agg(
+        *[F.expr(tmpl.replace("{c}", "__cell")).alias(m) for m, tmpl in measures.items()]
+    ).select(F.lit(table).alias("table_name"), "column_name", *measures)
 
 
 def missing_value_kinds(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +153,9 @@ def missing_value_kinds(spark: SparkSession, folder: str) -> DataFrame:
         "nulls": "count_if({c} IS NULL)",
         "empties": "count_if({c} = '')",
         "na_literals": "count_if({c} = 'NA')",
-        "blank_spaces": "count_if(length({c}) > 0 AND {c} RLIKE '^" +
+        # The first-character test keeps the regular expression off most cells.
+        "blank_spaces": "count_if(length({c}) > 0 AND instr(" + sql.lit(WHITE_SPACE_CHARS) +
+                        ", substr({c}, 1, 1)) > 0 AND {c} RLIKE '^" +
                         JAVA_WHITE_SPACE.replace("\\", "\\\\") + "+$')",
     }
     tables = [(FEED_TABLES[f], t.feed(f)) for f in t.contract.order]
@@ -510,3 +514,37 @@ SELECT a.feed, a.feed_date, a.landed_at, count(*) AS overtaken_by
 FROM f a JOIN f b ON a.feed = b.feed AND b.feed_date > a.feed_date AND b.landed_at < a.landed_at
 GROUP BY a.feed, a.feed_date, a.landed_at
 """
+
+# Unicode White_Space as an RE2 class: the ASCII controls, NEL and every separator.
+_RE2_WHITE_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+
+def _cells_sql(table: str, exclude: str | None = None) -> str:
+    cols = f"COLUMNS(* EXCLUDE ({exclude}))" if exclude else "COLUMNS(*)"
+    return (f"{table}_s AS (SELECT struct_pack(v := {cols}) FROM {table}), "
+            f"{table}_c AS (UNPIVOT {table}_s ON COLUMNS(*) INTO NAME column_name VALUE cell)")
+
+
+def _kinds_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, column_name, count(*) FILTER (WHERE cell.v IS NULL) "
+            "AS nulls, count(*) FILTER (WHERE cell.v = '') AS empties, "
+            "count(*) FILTER (WHERE cell.v = 'NA') AS na_literals, "
+            f"count(*) FILTER (WHERE regexp_full_match(cell.v, '{_RE2_WHITE_SPACE}+')) "
+            f"AS blank_spaces FROM {table}_c GROUP BY column_name")
+
+
+MISSING_VALUE_KINDS_SQL = (
+    "WITH " + ", ".join([_cells_sql("erp_feed", "loaded_at"), _cells_sql("catalog_feed", "loaded_at"),
+                         _cells_sql("web_feed", "loaded_at"), _cells_sql("master_products")])
+    + " " + " UNION ALL ".join(_kinds_sql(t) for t in
+                               ("erp_feed", "catalog_feed", "web_feed", "master_products"))
+)
+
+ATTRIBUTE_COMPLETENESS_SQL = (
+    "WITH " + _cells_sql("master_products", "_id")
+    + " SELECT column_name, count(*) AS documents, "
+    "count(*) FILTER (WHERE cell.v IS NOT NULL AND cell.v NOT IN ('', 'NA')) AS filled, "
+    "count(*) FILTER (WHERE cell.v IS NOT NULL AND cell.v NOT IN ('', 'NA')) / count(*) AS share "
+    "FROM master_products_c GROUP BY column_name"
+)
+
