@@ -18,11 +18,19 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from goldrecord.plans import analytics, daily, formats, history, quality, storage
+from goldrecord.plans import (
+    analytics,
+    daily,
+    formats,
+    history,
+    quality,
+    reconciliation,
+    storage,
+)
 from goldrecord.plans.common import Tables
 from goldrecord.sources.snapshots import SnapshotStore
 
-REPORT_MODULES = (formats, daily, history, storage, quality, analytics)
+REPORT_MODULES = (formats, daily, history, storage, quality, analytics, reconciliation)
 
 
 def _report(name: str):
