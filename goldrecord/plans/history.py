@@ -272,3 +272,65 @@ def master_version_history(spark: SparkSession, folder: str) -> DataFrame:
         F.lead(valid_from).over(order).alias("valid_to"),
         F.when(F.col("__n") == 1, F.array().cast("array<string>"))
         .otherwise(F.col("changed_columns")).alias("changed_columns"))
+
+
+def change_feed(store: SnapshotStore, contract: Contract) -> DataFrame:
+    """Per committed version of a replay store: documents inserted or changed, and which columns.
+
+    Read from the published row versions: within each written folder, a
+    document's states are ordered by the date they became valid, and each
+    state that starts on a committed date is compared with the state before
+    it. States a date touched without changing any value (NULL equal to '')
+    are left out. Windows are per document, so each holds at most one state
+    per date.
+    """
+    spark = store.spark
+    parts = []
+    for path, commits in store.span_batches().items():
+        spans = spark.read.parquet(path)
+        versions = spark.createDataFrame(
+            [(int(d), v, d) for v, d in commits], "__from long, version int, as_of string")
+        cols = [c for c in contract.master.columns if c != contract.master.key]
+        cols += [c for c in spans.columns
+                 if c not in cols and c not in ("_id", contract.master.key, "__from", "__until")]
+        order = Window.partitionBy("_id").orderBy(F.col("__from").asc_nulls_first())
+        # No earlier state of the document in this folder: it was inserted.
+        first = F.lag("_id").over(order).isNull()
+        diffs = F.filter(F.array(*[
+            F.when(F.coalesce(F.col(f"`{c}`"), F.lit("")) !=
+                   F.coalesce(F.lag(f"`{c}`").over(order), F.lit("")), F.lit(c)) for c in cols
+        ]), lambda x: x.isNotNull())
+        marked = spans.select("_id", contract.master.key, "__from",
+                              F.when(first, F.lit("inserted")).otherwise(F.lit("updated"))
+                              .alias("change"),
+                              F.array_sort(diffs).alias("changed_columns"))
+        changed = marked.where(F.col("__from").isNotNull()
+                               & ((F.col("change") == "inserted")
+                                  | (F.size("changed_columns") > 0)))
+        # One row per committed date: bounded by the number of dates, so broadcast.
+        parts.append(changed.join(F.broadcast(versions), "__from").select(
+            "version", "as_of", "_id", contract.master.key, "change",
+            F.when(F.col("change") == "inserted", F.array().cast("array<string>"))
+            .otherwise(F.col("changed_columns")).alias("changed_columns")))
+    if not parts:
+        return spark.createDataFrame(
+            [], f"version int, as_of string, _id string, {contract.master.key} string, "
+                "change string, changed_columns array<string>")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def master_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The replay's change feed: per snapshot version, inserted and changed documents.
+
+    Runs the history replay into a fresh store, then reads the change of each
+    committed version from the row versions the replay published.
+    """
+    t = Tables(spark, folder)
+    store = SnapshotStore(spark, work_folder(spark, "change-feed"))
+    replay = HistoryReplay(spark, t.contract, {f: t.feed(f) for f in t.contract.order}, store)
+    replay.run(t.master())
+    return change_feed(store, t.contract)
+

@@ -83,6 +83,15 @@ class SnapshotStore:
                           .format(d)).drop("__from", "__until")
         return df
 
+    def span_batches(self) -> dict[str, list[tuple[int, str]]]:
+        """Folders of row versions with validity ranges, each with its (version, as_of) commits."""
+        out: dict[str, list[tuple[int, str]]] = {}
+        for v in self.versions():
+            meta = self.metadata(v)
+            if meta.get("spans"):
+                out.setdefault(f"{self.root}/{meta['path']}", []).append((v, str(meta["as_of"])))
+        return out
+
     def _next_number(self) -> int:
         """One above every committed version and every folder left by a stopped writer."""
         taken = self.versions()

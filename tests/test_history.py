@@ -86,3 +86,31 @@ def test_each_dated_snapshot_equals_the_as_of_master(spark, folder, scratch):
         cols = closed.columns
         assert _rows(store.read(v), cols) == _rows(closed, cols)
     assert store.read(versions[0]).where(F.col("_id").isNull()).count() == 0
+
+
+def test_change_feed_agrees_with_the_version_history(spark, folder):
+    from goldrecord.plans.history import master_change_feed, master_version_history
+    feed = master_change_feed(spark, folder)
+    versions = master_version_history(spark, folder)
+    # Each version after the first, and each inserted version 0, is one change.
+    want = versions.where((F.col("version") > 0) | F.col("valid_from").isNotNull()).select(
+        "_id", "codsap", F.col("valid_from").alias("as_of"),
+        F.when(F.col("version") == 0, "inserted").otherwise("updated").alias("change"),
+        "changed_columns")
+    got = feed.select("_id", "codsap", "as_of", "change", "changed_columns")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # Versions count up with the dates they commit.
+    pairs = feed.select("version", "as_of").distinct().orderBy("as_of").collect()
+    assert [r.version for r in pairs] == sorted(r.version for r in pairs)
+
+
+def test_change_feed_is_the_same_across_replay_chunks(spark, folder, scratch):
+    from goldrecord.plans.history import change_feed, master_change_feed
+    t = Tables(spark, folder)
+    store = SnapshotStore(spark, scratch + "/chunked")
+    HistoryReplay(spark, t.contract, {f: t.feed(f) for f in t.contract.order}, store,
+                  dates_per_job=7).run(t.master())
+    cols = ["as_of", "_id", "codsap", "change", "changed_columns"]
+    chunked = change_feed(store, t.contract).select(*cols)
+    whole = master_change_feed(spark, folder).select(*cols)
+    assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, whole.collect()))
