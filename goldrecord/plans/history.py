@@ -241,6 +241,25 @@ def replay_insert_counts(spark: SparkSession, folder: str) -> DataFrame:
                           "inserted", "updated", "batch_keys")
 
 
+def changes_from_previous(df: DataFrame, cols: list[str], partition: str = "_id",
+                          order: str = "__order") -> DataFrame:
+    """Adds `__first` (no earlier row in the partition) and `__changed`, the sorted names of
+    `cols` whose value (NULL read as '') differs from the previous row's.
+
+    The previous row is taken once, as one struct of all the columns, so the
+    window computes one offset value per row however wide the rows are.
+    """
+    body = ", ".join(f"{sql.lit(c)}, {sql.ident(c)}" for c in cols)
+    w = f"OVER (PARTITION BY {sql.ident(partition)} ORDER BY {sql.ident(order)} ASC NULLS FIRST)"
+    with_prev = df.selectExpr("*", f"lag(named_struct({body})) {w} AS __prev")
+    diffs = ", ".join(
+        f"CASE WHEN {sql.text(sql.ident(c))} <> {sql.text('__prev.' + sql.ident(c))} "
+        f"THEN {sql.lit(c)} END" for c in cols)
+    return with_prev.selectExpr(
+        "*", "__prev IS NULL AS __first",
+        f"array_sort(filter(array({diffs}), x -> x IS NOT NULL)) AS __changed").drop("__prev")
+
+
 def master_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's versions over the feed dates, with validity and changed columns.
 
@@ -255,23 +274,18 @@ def master_version_history(spark: SparkSession, folder: str) -> DataFrame:
     master = align_master(t.master(), contract.master)
     with_start = dated_states(master, daily, contract)
     cols = [c for c in master.columns if c != "_id"]
+    marked = changes_from_previous(with_start, cols)
+    kept = marked.where(F.col("__first") | (F.size("__changed") > 0)) \
+        .select("_id", contract.master.key, "__order", "__first", "__changed")
     order = Window.partitionBy("_id").orderBy(F.col("__order").asc_nulls_first())
-    diffs = F.filter(F.array(*[
-        F.when(F.coalesce(F.col(f"`{c}`"), F.lit("")) !=
-               F.coalesce(F.lag(f"`{c}`").over(order), F.lit("")), F.lit(c)) for c in cols
-    ]), lambda x: x.isNotNull())
-    marked = with_start.select("_id", contract.master.key, "__order",
-                               F.row_number().over(order).alias("__n"),
-                               F.array_sort(diffs).alias("changed_columns"))
-    kept = marked.where((F.col("__n") == 1) | (F.size("changed_columns") > 0))
     valid_from = F.col("__order").cast("string")
     return kept.select(
         "_id", contract.master.key,
         (F.row_number().over(order) - 1).cast("int").alias("version"),
         valid_from.alias("valid_from"),
         F.lead(valid_from).over(order).alias("valid_to"),
-        F.when(F.col("__n") == 1, F.array().cast("array<string>"))
-        .otherwise(F.col("changed_columns")).alias("changed_columns"))
+        F.when(F.col("__first"), F.array().cast("array<string>"))
+        .otherwise(F.col("__changed")).alias("changed_columns"))
 
 
 def change_feed(store: SnapshotStore, contract: Contract) -> DataFrame:
@@ -290,20 +304,12 @@ def change_feed(store: SnapshotStore, contract: Contract) -> DataFrame:
         spans = spark.read.parquet(path)
         versions = spark.createDataFrame(
             [(int(d), v, d) for v, d in commits], "__from long, version int, as_of string")
-        cols = [c for c in contract.master.columns if c != contract.master.key]
-        cols += [c for c in spans.columns
-                 if c not in cols and c not in ("_id", contract.master.key, "__from", "__until")]
-        order = Window.partitionBy("_id").orderBy(F.col("__from").asc_nulls_first())
-        # No earlier state of the document in this folder: it was inserted.
-        first = F.lag("_id").over(order).isNull()
-        diffs = F.filter(F.array(*[
-            F.when(F.coalesce(F.col(f"`{c}`"), F.lit("")) !=
-                   F.coalesce(F.lag(f"`{c}`").over(order), F.lit("")), F.lit(c)) for c in cols
-        ]), lambda x: x.isNotNull())
-        marked = spans.select("_id", contract.master.key, "__from",
-                              F.when(first, F.lit("inserted")).otherwise(F.lit("updated"))
-                              .alias("change"),
-                              F.array_sort(diffs).alias("changed_columns"))
+        cols = [c for c in spans.columns if c not in ("_id", "__from", "__until")]
+        marked = changes_from_previous(spans, cols, order="__from").select(
+            "_id", contract.master.key, "__from",
+            # No earlier state of the document in this folder: it was inserted.
+            F.when(F.col("__first"), F.lit("inserted")).otherwise(F.lit("updated"))
+            .alias("change"), F.col("__changed").alias("changed_columns"))
         changed = marked.where(F.col("__from").isNotNull()
                                & ((F.col("change") == "inserted")
                                   | (F.size("changed_columns") > 0)))
