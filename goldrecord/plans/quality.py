@@ -548,3 +548,58 @@ ATTRIBUTE_COMPLETENESS_SQL = (
     "FROM master_products_c GROUP BY column_name"
 )
 
+FEED_SCHEMA_CHECK_SQL = """
+WITH feeds AS (SELECT * FROM (VALUES ('erp', 'erp_feed'), ('catalog', 'catalog_feed'),
+                                     ('web', 'web_feed')) t(feed, tbl)),
+present AS (SELECT f.feed, c.column_name FROM information_schema.columns c
+            JOIN feeds f ON c.table_name = f.tbl
+            WHERE c.column_name NOT IN ('feed_date', 'loaded_at')),
+contract AS (SELECT DISTINCT feed, column_name FROM feed_columns
+             WHERE is_read AND feed IN ('erp', 'catalog', 'web')),
+missing AS (SELECT feed, list_sort(list(column_name)) AS names FROM contract k
+            WHERE NOT EXISTS (SELECT 1 FROM present p
+                              WHERE p.feed = k.feed AND p.column_name = k.column_name)
+            GROUP BY feed),
+extra AS (SELECT feed, list_sort(list(column_name)) AS names FROM present p
+          WHERE NOT EXISTS (SELECT 1 FROM contract k
+                            WHERE p.feed = k.feed AND p.column_name = k.column_name)
+          GROUP BY feed)
+SELECT f.feed, coalesce(m.names, []::VARCHAR[]) AS missing,
+       coalesce(e.names, []::VARCHAR[]) AS extra, len(coalesce(m.names, []::VARCHAR[])) = 0 AS ok
+FROM feeds f LEFT JOIN missing m ON m.feed = f.feed LEFT JOIN extra e ON e.feed = f.feed
+"""
+
+KEY_FORMAT_ANOMALIES_SQL = (
+    "WITH k AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{f}' AS feed, codsap, count(*) AS rows FROM {f}_feed "
+        "WHERE codsap IS NOT NULL AND codsap <> '' GROUP BY codsap"
+        for f in ("erp", "catalog", "web"))
+    + "), c AS (SELECT feed, codsap, rows, regexp_replace(codsap, "
+    f"'^{_RE2_WHITE_SPACE}+|{_RE2_WHITE_SPACE}+$', '', 'g') AS trimmed FROM k), "
+    "d AS (SELECT feed, codsap, rows, CASE WHEN regexp_replace(trimmed, '^0+', '') = '' "
+    "AND trimmed <> '' THEN '0' ELSE regexp_replace(trimmed, '^0+', '') END AS canonical FROM c) "
+    "SELECT feed, codsap, canonical, rows, EXISTS (SELECT 1 FROM master_products m "
+    "WHERE m.codsap = d.canonical) AS in_master FROM d WHERE canonical <> codsap"
+)
+
+
+def _long_cells_sql(feed: str) -> str:
+    t = f"{feed}_feed"
+    return (f"{feed}_s AS (SELECT feed_date, codsap AS __k, "
+            f"struct_pack(v := COLUMNS(* EXCLUDE (loaded_at, feed_date))) FROM {t}), "
+            f"{feed}_c AS (UNPIVOT {feed}_s ON COLUMNS(* EXCLUDE (feed_date, __k)) "
+            "INTO NAME column_name VALUE cell)")
+
+
+WIDTH_HINT_VIOLATIONS_SQL = (
+    "WITH h AS (SELECT DISTINCT feed, column_name, maxlength FROM feed_columns "
+    "WHERE maxlength IS NOT NULL), " + _long_cells_sql("catalog") + ", " + _long_cells_sql("web")
+    + " " + " UNION ALL ".join(
+        f"SELECT '{f}' AS feed, feed_date, __k AS codsap, c.column_name, "
+        "max(length(cell.v)) AS max_length, count(*) AS rows "
+        f"FROM {f}_c c JOIN h ON h.feed = '{f}' AND h.column_name = c.column_name "
+        "WHERE length(cell.v) > h.maxlength GROUP BY feed_date, __k, c.column_name"
+        for f in ("catalog", "web"))
+)
+
