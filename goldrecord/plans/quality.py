@@ -603,3 +603,28 @@ WIDTH_HINT_VIOLATIONS_SQL = (
         for f in ("catalog", "web"))
 )
 
+# Latest row per code: greatest (feed_date, read columns in contract order with
+# NULL as ''), compared as binary strings; the feed tables hold their read
+# columns first, in contract order, then their raw extra columns.
+NAME_CONFLICTS_SQL = """
+WITH en AS (SELECT feed_date, coalesce(COLUMNS(* EXCLUDE (codcentro, fecultmodificacion,
+                                                         feed_date, loaded_at)), '')
+            FROM erp_feed),
+e AS (SELECT codsap, arg_max(struct_pack(n := desproductosap, d := feed_date),
+                             struct_pack(d := feed_date,
+                                         r := struct_pack(*COLUMNS(* EXCLUDE (feed_date))))) AS b
+      FROM en GROUP BY codsap),
+wn AS (SELECT feed_date, coalesce(COLUMNS(* EXCLUDE (destitulopaso001, destitulopaso002,
+                                                    destitulopaso003, destitulopaso004,
+                                                    despaso001, despaso002, despaso003,
+                                                    despaso004, feed_date, loaded_at)), '')
+       FROM web_feed),
+w AS (SELECT codsap, arg_max(struct_pack(n := desnombreproductowebredes, d := feed_date),
+                             struct_pack(d := feed_date,
+                                         r := struct_pack(*COLUMNS(* EXCLUDE (feed_date))))) AS b
+      FROM wn GROUP BY codsap)
+SELECT e.codsap, e.b.n AS erp_name, e.b.d AS erp_date, w.b.n AS web_name, w.b.d AS web_date
+FROM e JOIN w ON e.codsap = w.codsap
+WHERE e.b.n NOT IN ('', 'NA') AND w.b.n NOT IN ('', 'NA') AND e.b.n <> w.b.n
+"""
+
