@@ -628,3 +628,30 @@ FROM e JOIN w ON e.codsap = w.codsap
 WHERE e.b.n NOT IN ('', 'NA') AND w.b.n NOT IN ('', 'NA') AND e.b.n <> w.b.n
 """
 
+
+def _quarantine_sql(feed: str) -> str:
+    t = f"{feed}_feed"
+    return (
+        f"{feed}_r AS (SELECT row_number() OVER () AS __rid, * FROM {t}), "
+        f"{feed}_s AS (SELECT __rid, struct_pack(v := COLUMNS(* EXCLUDE (__rid, loaded_at))) "
+        f"FROM {feed}_r), "
+        f"{feed}_c AS (UNPIVOT {feed}_s ON COLUMNS(* EXCLUDE (__rid)) "
+        "INTO NAME column_name VALUE cell), "
+        f"{feed}_w AS (SELECT DISTINCT __rid FROM {feed}_c c JOIN h ON h.feed = '{feed}' "
+        "AND h.column_name = c.column_name WHERE length(cell.v) > h.maxlength), "
+        f"{feed}_q AS (SELECT feed_date, codsap, 'blank_key' AS reason FROM {feed}_r "
+        f"WHERE regexp_full_match(coalesce(codsap, ''), '{_RE2_WHITE_SPACE}*') "
+        f"UNION ALL SELECT feed_date, codsap, 'over_width' FROM {feed}_r "
+        f"WHERE __rid IN (SELECT __rid FROM {feed}_w))"
+    )
+
+
+FEED_VALIDATION_QUARANTINE_SQL = (
+    "WITH h AS (SELECT DISTINCT feed, column_name, maxlength FROM feed_columns "
+    "WHERE maxlength IS NOT NULL), "
+    + ", ".join(_quarantine_sql(f) for f in ("erp", "catalog", "web")) + " "
+    + " UNION ALL ".join(
+        f"SELECT '{f}' AS feed, feed_date, codsap, reason, count(*) AS rows FROM {f}_q "
+        "GROUP BY feed_date, codsap, reason" for f in ("erp", "catalog", "web"))
+)
+
