@@ -137,3 +137,69 @@ def test_name_pairs_skip_codes_sharing_one_name(spark, tmp_path):
     # D0002 normalises to the shared name, so it pairs with nobody; D0001 pairs with all 41.
     assert len(got) == 41
     assert all(r.codsap_b == "D0001" or r.codsap_a == "D0001" for r in got)
+
+
+def test_family_clusters_match_union_find_on_the_master(spark, folder):
+    m = Tables(spark, folder).master().where(F.col("codsap") != "")
+    rows = m.select("codsap", "codcuc", "codean13").collect()
+    parent = {r.codsap: r.codsap for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owners = {}
+    for r in rows:
+        for attr in ("codcuc", "codean13"):
+            v = getattr(r, attr)
+            if v is not None and v != "":
+                owners.setdefault((attr, v), []).append(r.codsap)
+    for codes in owners.values():
+        for c in codes[1:]:
+            a, b = find(codes[0]), find(c)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = {}
+    for c in parent:
+        members.setdefault(find(c), set()).add(c)
+    want = {c: (min(ms), len(ms)) for ms in members.values() for c in ms}
+    got = {r.codsap: (r.family, r.family_size)
+           for r in analytics.product_family_clusters(spark, folder).collect()}
+    assert got == want
+
+
+def test_duplicate_names_match_python_normalisation(spark, folder):
+    from goldrecord.functions.udfs import normalise_text
+    m = Tables(spark, folder).master()
+    by_name = {}
+    for r in m.select("codsap", "desproductosap").collect():
+        n = r.desproductosap
+        if r.codsap != "" and n is not None and n not in ("", "NA"):
+            by_name.setdefault(normalise_text(n), set()).add(r.codsap)
+    want = {k: sorted(v) for k, v in by_name.items() if len(v) >= 2}
+    got = {r.name: list(r.codes) for r in analytics.duplicate_product_names(spark, folder).collect()}
+    assert got == want
+    assert all(r.n_codes == len(r.codes)
+               for r in analytics.duplicate_product_names(spark, folder).collect())
+
+
+def test_length_quantiles_are_within_one_percent_of_rank(spark):
+    folder = data_dir("sf0.01")
+    t = Tables(spark, folder)
+    web = t.feed("web")
+    got = {r.column_name: r for r in analytics.column_length_quantiles(spark, folder).collect()}
+    hinted = [c for c in t.contract.feed("web").width_hints if c in web.columns]
+    assert sorted(got) == sorted(hinted)
+    for c in hinted:
+        lengths = sorted(len(r[0]) for r in web.select(c).collect() if r[0] is not None)
+        n = len(lengths)
+        r = got[c]
+        assert r.n_values == n and r.max_length == lengths[-1]
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            # Ranks (1-based) the value occupies, against the exact percentile rank.
+            lo = next(i for i, x in enumerate(lengths, 1) if x == v)
+            hi = max(i for i, x in enumerate(lengths, 1) if x == v)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
