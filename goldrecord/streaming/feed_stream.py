@@ -53,27 +53,25 @@ def apply_micro_batch(batch: DataFrame, epoch: int, store: SnapshotStore, contra
     if meta.get("epoch") is not None and meta["epoch"] >= epoch:
         log.info("micro-batch %d already published; skipped", epoch)
         return
-    # The batch is read several times below (landing times, feeds present, each
-    # feed's rows); keep it for the length of the batch rather than rescanning
-    # its files each time. Lost blocks are recomputed from the files.
-    batch = batch.persist()
-    try:
-        if batch.isEmpty():
-            return
-        landing = batch.groupBy("__feed", DATE_COLUMN).agg(
-            F.unix_micros(F.min(LOADED_COLUMN)).alias("__order"))
-        present = [r[0] for r in landing.select("__feed").distinct().collect()]
-        rows = {}
-        for f in contract.order:
-            if f in present:
-                spec = contract.feed(f)
-                part = batch.where(F.col("__feed") == f).join(landing, ["__feed", DATE_COLUMN])
-                rows[f] = part.select(*[F.col(f"`{c}`") for c in spec.read], DATE_COLUMN,
-                                      "__order")
-        current = store.read() if store.exists() else align_master(initial, contract.master)
-        store.publish(apply_steps(current, rows, contract), epoch=epoch)
-    finally:
-        batch.unpersist()
+    # One narrow pass finds each file's landing time; it has one row per file
+    # of the micro-batch, so it is collected and joined back as a broadcast.
+    # The apply pass then reads only each feed's contract columns.
+    files = batch.groupBy("__feed", DATE_COLUMN).agg(
+        F.unix_micros(F.min(LOADED_COLUMN)).alias("__order")).collect()
+    if not files:
+        return
+    landing = batch.sparkSession.createDataFrame(
+        files, f"__feed string, {DATE_COLUMN} string, __order long")
+    present = {r["__feed"] for r in files}
+    rows = {}
+    for f in contract.order:
+        if f in present:
+            spec = contract.feed(f)
+            part = batch.where(F.col("__feed") == f).join(F.broadcast(landing),
+                                                          ["__feed", DATE_COLUMN])
+            rows[f] = part.select(*[F.col(f"`{c}`") for c in spec.read], DATE_COLUMN, "__order")
+    current = store.read() if store.exists() else align_master(initial, contract.master)
+    store.publish(apply_steps(current, rows, contract), epoch=epoch)
 
 
 def run_stream(spark: SparkSession, folder: str, store: SnapshotStore, checkpoint: str,
