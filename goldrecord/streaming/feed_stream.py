@@ -33,9 +33,12 @@ def feed_streams(spark: SparkSession, folder: str, t: Tables,
     """The feed tables as one stream, each row tagged with its feed in `__feed`."""
     parts = []
     for f in t.contract.order:
-        # A file source watches a folder; the glob keeps this feed's files.
-        reader = (spark.readStream.schema(t.feed(f).schema)
-                  .option("pathGlobFilter", f"{FEED_TABLES[f]}*.parquet"))
+        # A file source watches a folder; the glob keeps this feed's files
+        # (a whole table, or one file per landed date), whose footers give
+        # the schema.
+        pattern = f"{FEED_TABLES[f]}*.parquet"
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         s = reader.parquet(folder)

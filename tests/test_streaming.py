@@ -32,3 +32,36 @@ def test_stream_equals_landing_order_merge_and_restarts_cleanly(spark, folder, s
     # A restart from the checkpoint finds nothing new and publishes nothing.
     run_stream(spark, folder, store, scratch + "/checkpoint")
     assert store.latest() == first
+
+
+def test_micro_batch_boundaries_do_not_change_the_result(spark, folder, scratch):
+    import os
+    import time
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from goldrecord.products import CONTRACT_TABLE, FEED_TABLES, MASTER_TABLE
+
+    # The stored tables split into one file per feed and date, written in the
+    # order the files landed, as a landing folder would receive them.
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for name in (MASTER_TABLE, CONTRACT_TABLE):
+        pq.write_table(pq.read_table(os.path.join(folder, f"{name}.parquet")),
+                       os.path.join(landing, f"{name}.parquet"))
+    files = []
+    for f, table in FEED_TABLES.items():
+        data = pq.read_table(os.path.join(folder, f"{table}.parquet"))
+        for d in pc.unique(data["feed_date"]).to_pylist():
+            part = data.filter(pc.equal(data["feed_date"], d))
+            files.append((pc.min(part["loaded_at"]).as_py(), f, d, table, part))
+    for _, f, d, table, part in sorted(files, key=lambda x: (x[0], list(FEED_TABLES).index(x[1]))):
+        pq.write_table(part, os.path.join(landing, f"{table}-{d}.parquet"))
+        time.sleep(0.01)
+    store = SnapshotStore(spark, scratch + "/master")
+    run_stream(spark, landing, store, scratch + "/checkpoint", max_files_per_trigger=50)
+    assert store.latest() > 1
+    want = _landing_ordered(Tables(spark, folder))
+    got = store.read().select(*want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
