@@ -142,6 +142,22 @@ def consolidate_feeds(spark: SparkSession, folder: str, date: str = DEFAULT_DATE
     return _run_and_publish(spark, folder, f"consolidate-{date}", list(t.contract.order), date)
 
 
+def feed_upsert(spark: SparkSession, folder: str, feed: str = "web",
+                date: str = DEFAULT_DATE) -> DataFrame:
+    """The master after one feed's file of one date, computed and not published.
+
+    New keys are inserted as the feed sends them, matched documents follow the
+    feed's column rules, every other document stays as stored; one full outer
+    join of the master with the file's one-row-per-key batch. With no file for
+    the date the master is returned unchanged.
+    """
+    t = Tables(spark, folder)
+    spec = t.contract.feed(feed)
+    rows = rows_of_date(t.feed(spec.name), date)
+    master = align_master(t.master(), t.contract.master)
+    return master_output(apply_steps(master, {spec.name: steps_of(rows)}, t.contract), t.contract)
+
+
 def bootstrap_load(spark: SparkSession, folder: str, date: str = DEFAULT_DATE) -> DataFrame:
     """The first master, made from the first ERP file when no snapshot exists."""
     t = Tables(spark, folder)

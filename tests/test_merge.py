@@ -125,3 +125,22 @@ def test_random_histories_match_the_fold(spark, contract):
                                  ", ".join(f"`{c}` string" for c in cols))
     assert _doc_rows(got.select(*cols)) == _doc_rows(want)
     assert got.where(F.col("_id").isNull()).count() == 0
+
+
+def _packed(df):
+    return sorted((r["_id"], r["codsap"], tuple(sorted(r["fields"].items()))) for r in df.collect())
+
+
+def test_upsert_equals_the_published_daily_run(spark, folder):
+    from goldrecord.plans.daily import feed_daily_run, feed_upsert
+    for feed in ("erp", "catalog", "web"):
+        assert _packed(feed_upsert(spark, folder, feed)) == \
+            _packed(feed_daily_run(spark, folder, feed))
+
+
+def test_upsert_without_a_file_keeps_the_master(spark, folder):
+    from goldrecord.plans.common import Tables, master_output
+    from goldrecord.plans.daily import feed_upsert
+    t = Tables(spark, folder)
+    assert _packed(feed_upsert(spark, folder, "web", date="19990101")) == \
+        _packed(master_output(t.master(), t.contract))
