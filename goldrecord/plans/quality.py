@@ -34,7 +34,7 @@ def _feeds(t: Tables):
     return [(f, t.feed(f)) for f in t.contract.order]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -59,7 +59,7 @@ def feed_key_profile(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(f).alias("feed"), DATE_COLUMN, "rows", "distinct_keys",
             F.col("blank_keys").cast("long").alias("blank_keys"), "repeated_keys",
             (F.col("rows") - F.col("distinct_rows")).alias("duplicate_lines")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def feed_schema_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def feed_schema_check(spark: SparkSession, folder: str) -> DataFrame:
         (F.size(F.coalesce("missing", empty)) == 0).alias("ok"))
 
 
-def _width_hints(t: Tables, feed: str, df: DataFrame) -> dict[str, int]:
+def present_width_hints(t: Tables, feed: str, df: DataFrame) -> dict[str, int]:
     return {c: n for c, n in t.contract.feed(feed).width_hints.items() if c in df.columns}
 
 
@@ -110,7 +110,7 @@ def feed_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     side = work_folder(spark, "quarantine")
     reports = []
     for f, df in _feeds(t):
-        checked = quarantine_reasons(df, _width_hints(t, f, df))
+        checked = quarantine_reasons(df, present_width_hints(t, f, df))
         bad = checked.where(F.size("__reasons") > 0)
         bad.write.mode("errorifexists").parquet(f"{side}/{f}")
         counts = (checked.groupBy(DATE_COLUMN)
@@ -123,7 +123,7 @@ def feed_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
                                      F.explode("__reasons").alias("reason"))
                        .groupBy("feed", DATE_COLUMN, "codsap", "reason")
                        .agg(F.count(F.lit(1)).alias("rows")))
-    return _union(reports)
+    return union_all(reports)
 
 
 def _text_columns(df: DataFrame) -> list[str]:
@@ -160,7 +160,7 @@ def missing_value_kinds(spark: SparkSession, folder: str) -> DataFrame:
     }
     tables = [(FEED_TABLES[f], t.feed(f)) for f in t.contract.order]
     tables.append((MASTER_TABLE, t.master()))
-    return _union([_unpivot_counts(df, name, measures) for name, df in tables])
+    return union_all([_unpivot_counts(df, name, measures) for name, df in tables])
 
 
 def attribute_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +181,7 @@ def width_hint_violations(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for f in ("catalog", "web"):
         df = t.feed(f)
-        hints = _width_hints(t, f, df)
+        hints = present_width_hints(t, f, df)
         if not hints:
             continue
         cells = df.select(DATE_COLUMN, "codsap", F.explode(F.array(*[
@@ -192,7 +192,7 @@ def width_hint_violations(spark: SparkSession, folder: str) -> DataFrame:
                               F.col("x.column_name").alias("column_name"))
                      .agg(F.max("x.len").cast("int").alias("max_length"),
                           F.count(F.lit(1)).alias("rows")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def canonical_code(c: str = "codsap"):
@@ -216,7 +216,7 @@ def key_format_anomalies(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(codes.join(master_keys, "canonical", "left").select(
             F.lit(f).alias("feed"), "codsap", "canonical", "rows",
             F.coalesce("in_master", F.lit(False)).alias("in_master")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def master_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +244,7 @@ def missing_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, the calendar days of the feed period with no file."""
     t = Tables(spark, folder)
     feeds = _feeds(t)
-    seen = _union([_dates(df).withColumn("feed", F.lit(f)) for f, df in feeds])
+    seen = union_all([_dates(df).withColumn("feed", F.lit(f)) for f, df in feeds])
     bounds = seen.agg(F.min(DATE_COLUMN).alias("lo"), F.max(DATE_COLUMN).alias("hi"))
     days = bounds.select(F.explode(F.sequence(F.to_date("lo", "yyyyMMdd"),
                                               F.to_date("hi", "yyyyMMdd"))).alias("d")) \
@@ -257,7 +257,7 @@ def missing_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
 def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files that landed after files of later dates, with how many overtook them."""
     t = Tables(spark, folder)
-    files = _union([df.groupBy(DATE_COLUMN).agg(F.min(LOADED_COLUMN).alias("landed_at"))
+    files = union_all([df.groupBy(DATE_COLUMN).agg(F.min(LOADED_COLUMN).alias("landed_at"))
                     .withColumn("feed", F.lit(f)) for f, df in _feeds(t)])
     # Files per feed are one per calendar day, so each window is small.
     later = Window.partitionBy("feed").orderBy(F.col(DATE_COLUMN).desc()) \
@@ -287,7 +287,7 @@ def unmatched_video_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def _all_codes(t: Tables) -> DataFrame:
     parts = [t.master().select("codsap")] + [df.select("codsap") for _, df in _feeds(t)]
-    return _union(parts).where(F.col("codsap").isNotNull()).distinct()
+    return union_all(parts).where(F.col("codsap").isNotNull()).distinct()
 
 
 def variant_reference_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +304,7 @@ def variant_reference_check(spark: SparkSession, folder: str) -> DataFrame:
 def stale_products(spark: SparkSession, folder: str) -> DataFrame:
     """Master documents whose code no feed row carries (a NULL feed code counts as '')."""
     t = Tables(spark, folder)
-    fed = _union([df.select(F.coalesce("codsap", F.lit("")).alias("codsap"))
+    fed = union_all([df.select(F.coalesce("codsap", F.lit("")).alias("codsap"))
                   for _, df in _feeds(t)]).distinct()
     return t.master().join(fed, "codsap", "left_anti").select("_id", "codsap")
 
@@ -317,7 +317,7 @@ def channel_only_products(spark: SparkSession, folder: str) -> DataFrame:
         return (t.feed(f).where(F.col("codsap").isNotNull() & (F.col("codsap") != ""))
                 .groupBy("codsap").agg(F.min(DATE_COLUMN).alias(f"first_{f}")))
     cat, web = seen("catalog"), seen("web")
-    known = _union([t.feed("erp").select("codsap"), t.master().select("codsap")]) \
+    known = union_all([t.feed("erp").select("codsap"), t.master().select("codsap")]) \
         .where(F.col("codsap").isNotNull()).distinct()
     both = cat.join(web, "codsap", "full").join(known, "codsap", "left_anti")
     return both.select("codsap", F.col("first_catalog").isNotNull().alias("in_catalog"),
@@ -329,7 +329,7 @@ def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per code: whether the master holds it, how often and when each feed sent it."""
     t = Tables(spark, folder)
     key = F.coalesce("codsap", F.lit("")).alias("codsap")
-    rows = _union([df.select(key, F.lit(f).alias("feed"), DATE_COLUMN) for f, df in _feeds(t)])
+    rows = union_all([df.select(key, F.lit(f).alias("feed"), DATE_COLUMN) for f, df in _feeds(t)])
     per = rows.groupBy("codsap").agg(
         *[F.count(F.when(F.col("feed") == f, 1)).alias(f"{f}_rows") for f in t.contract.order],
         F.min(DATE_COLUMN).alias("first_date"), F.max(DATE_COLUMN).alias("last_date"))

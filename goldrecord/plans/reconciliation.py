@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from goldrecord.plans.common import DATE_COLUMN, LOADED_COLUMN, Tables
 from goldrecord.plans.history import replay_insert_counts
-from goldrecord.plans.quality import _union, _width_hints, quarantine_reasons
+from goldrecord.plans.quality import present_width_hints, quarantine_reasons, union_all
 
 
 def file_validation_counts(t: Tables) -> DataFrame:
@@ -23,7 +23,7 @@ def file_validation_counts(t: Tables) -> DataFrame:
     parts = []
     for f in t.contract.order:
         df = t.feed(f)
-        checked = quarantine_reasons(df, _width_hints(t, f, df))
+        checked = quarantine_reasons(df, present_width_hints(t, f, df))
         reasons = F.col("__reasons")
         parts.append(checked.groupBy(DATE_COLUMN).agg(
             F.min(LOADED_COLUMN).alias("landed_at"),
@@ -32,7 +32,7 @@ def file_validation_counts(t: Tables) -> DataFrame:
             F.count_if(F.array_contains(reasons, "blank_key")).alias("blank_key_rows"),
             F.count_if(F.array_contains(reasons, "over_width")).alias("over_width_rows"),
         ).select(F.lit(f).alias("feed"), "*"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def feed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
