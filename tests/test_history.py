@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from goldrecord.plans.common import Tables
@@ -114,3 +115,34 @@ def test_change_feed_is_the_same_across_replay_chunks(spark, folder, scratch):
     chunked = change_feed(store, t.contract).select(*cols)
     whole = master_change_feed(spark, folder).select(*cols)
     assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_a_stop_inside_a_chunk_resumes_from_the_last_committed_date(spark, folder, scratch):
+    t = Tables(spark, folder)
+    tables = {f: t.feed(f) for f in t.contract.order}
+    root = scratch + "/stopped"
+    store = SnapshotStore(spark, root)
+    first = HistoryReplay(spark, t.contract, tables, store, dates_per_job=7)
+    dates = first.dates()
+    commits = []
+    real_commit = store.commit
+
+    def failing_commit(version, **meta):
+        # Stands in for a job killed after three of a chunk's seven commits.
+        if len(commits) == 3:
+            raise RuntimeError("stopped")
+        commits.append(version)
+        real_commit(version, **meta)
+
+    store.commit = failing_commit
+    with pytest.raises(RuntimeError, match="stopped"):
+        first.run(t.master())
+    assert first.last_applied() == dates[2]
+    again = HistoryReplay(spark, t.contract, tables, SnapshotStore(spark, root), dates_per_job=7)
+    again.run(t.master())
+    done = SnapshotStore(spark, root)
+    logged = [done.metadata(v)["as_of"] for v in done.versions()]
+    assert logged == [str(d) for d in dates]
+    closed = rebuild_master(t.master(), tables, t.contract)
+    cols = closed.columns
+    assert _rows(done.read(), cols) == _rows(closed, cols)
