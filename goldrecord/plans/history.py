@@ -340,3 +340,27 @@ def master_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     replay.run(t.master())
     return change_feed(store, t.contract)
 
+
+# Reference SQL (DuckDB dialect) for the replay counts: steps are files ordered by
+# date, then erp, catalog, web; keys are compared exactly with NULL read as ''. A key
+# is inserted by its first step unless the stored master has it; a step updates every
+# document that exists for its keys before it runs.
+REPLAY_INSERT_COUNTS_SQL = """
+WITH steps AS (
+  SELECT DISTINCT 'erp' AS feed, feed_date || '0' AS pos, feed_date, coalesce(codsap, '') AS k
+  FROM erp_feed
+  UNION ALL SELECT DISTINCT 'catalog', feed_date || '1', feed_date, coalesce(codsap, '')
+  FROM catalog_feed
+  UNION ALL SELECT DISTINCT 'web', feed_date || '2', feed_date, coalesce(codsap, '')
+  FROM web_feed
+), firsts AS (SELECT k, min(pos) AS first_pos FROM steps GROUP BY k),
+docs AS (SELECT codsap AS k, count(*) AS n FROM master_products GROUP BY codsap)
+SELECT s.feed, s.feed_date,
+       count(*) FILTER (WHERE d.n IS NULL AND s.pos = f.first_pos) AS inserted,
+       sum(CASE WHEN d.n IS NOT NULL THEN d.n WHEN s.pos > f.first_pos THEN 1 ELSE 0 END)
+         AS updated,
+       count(*) AS batch_keys
+FROM steps s JOIN firsts f ON s.k = f.k LEFT JOIN docs d ON s.k = d.k
+GROUP BY s.feed, s.feed_date
+"""
+
