@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from goldrecord.plans.common import Tables
@@ -73,3 +74,25 @@ def test_bulk_load_replaces_the_load_table(spark, scratch):
     assert [tuple(r) for r in loaded.collect()] == [("2", 'say "hi"\nbye')]
     staged = spark.sparkContext.wholeTextFiles(scratch + "/stage2").keys().collect()
     assert any(k.endswith(".csv.gz") for k in staged)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_warehouse_upsert_matches_sql_on_the_tables(spark, scale):
+    from goldrecord.plans.storage import warehouse_upsert
+    from tests.test_reports import duck, folder_of, rows_of
+    folder = folder_of(scale)
+    con = duck(folder)
+    cols = [c for c in con.sql("SELECT * FROM erp_warehouse LIMIT 0").columns if c != "codsap"]
+    picked = ", ".join(f'"{c}"' for c in cols)
+    sql = f"""
+    SELECT codsap, {picked} FROM (
+      SELECT * FROM erp_warehouse w
+      WHERE w.codsap IS NULL OR w.codsap NOT IN (
+        SELECT codsap FROM erp_feed WHERE feed_date = '20260901' AND codsap IS NOT NULL)
+      UNION ALL BY NAME
+      SELECT codsap, {picked} FROM erp_feed WHERE feed_date = '20260901')
+    """
+    want = rows_of(con.sql(sql).fetchall())
+    got = rows_of((r.codsap, *[r.fields[c] for c in cols])
+                  for r in warehouse_upsert(spark, folder).collect())
+    assert got == want
