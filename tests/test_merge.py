@@ -144,3 +144,25 @@ def test_upsert_without_a_file_keeps_the_master(spark, folder):
     t = Tables(spark, folder)
     assert _packed(feed_upsert(spark, folder, "web", date="19990101")) == \
         _packed(master_output(t.master(), t.contract))
+
+
+def test_snapshot_diff_matches_a_python_comparison(spark, folder):
+    from goldrecord.plans.common import Tables
+    from goldrecord.plans.daily import consolidate_feeds, snapshot_diff
+    t = Tables(spark, folder)
+    before = {r["_id"]: r.asDict() for r in t.master().collect()}
+    after = {r["_id"]: (r["codsap"], r["fields"]) for r in consolidate_feeds(spark, folder).collect()}
+    cols = [c for c in t.master().columns if c != "_id"]
+    want = {}
+    for i, (code, fields) in after.items():
+        if i not in before:
+            want[i] = (code, "inserted", 0)
+            continue
+        now = {"codsap": code, **fields}
+        n = sum((before[i][c] or "") != (now.get(c) or "") for c in cols)
+        want[i] = (code, "updated" if n else "unchanged", n)
+    assert set(before) <= set(after)
+    got = {r["_id"]: (r["codsap"], r["change"], r["changed_columns"])
+           for r in snapshot_diff(spark, folder).collect()}
+    assert got == want
+    assert any(c == "updated" for _, c, _ in want.values())
