@@ -2,11 +2,10 @@
 
 Alternating large-star and small-star steps (Kiveris, Lattanzi, Mirrokni,
 Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond",
-2014) until the edges stop changing. At that point every node links straight
-to the smallest node of its component. Each step is a group-by and a join on
-node ids, so no node's neighbourhood is ever gathered into one task, and a hub
-with a third of all nodes as neighbours costs one aggregate row per task. The
-lineage is cut after every round with a reliable checkpoint.
+2014) until every node links straight to the smallest node of its component.
+Each step is a group-by, which combines a hub's rows before they are shuffled,
+and a join on node ids. The lineage is cut after every round with a reliable
+checkpoint.
 """
 
 from __future__ import annotations
@@ -45,6 +44,14 @@ def small_star(edges: DataFrame) -> DataFrame:
     return _oriented(out)
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether the edges are stars: each node has one edge up, or only edges down."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("low")) \
+        .where((F.col("ups") > 1) | ((F.col("ups") == 1) & (F.col("low") == 0))).isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node of `edges` (columns a, b); component = smallest node.
 
@@ -53,18 +60,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """
     current = _oriented(edges).checkpoint()
     for _ in range(max_rounds):
-        nxt = small_star(large_star(current)).checkpoint()
-        left = current.withColumn("__l", F.lit(1))
-        right = nxt.withColumn("__r", F.lit(1))
-        changed = left.join(right, ["a", "b"], "full") \
-            .where(F.col("__l").isNull() | F.col("__r").isNull())
-        if changed.isEmpty():
+        if _settled(current):
             break
-        current = nxt
+        current = small_star(large_star(current)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     links = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = current.select(F.col("b").alias("node")).distinct() \
-        .join(links.select("node"), "node", "left_anti") \
         .select("node", F.col("node").alias("component"))
     return links.unionByName(roots)
