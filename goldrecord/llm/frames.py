@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +34,31 @@ def id_remainder(column: str, divisor: int) -> Column:
 
 def utf8_bytes(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
+
+
+def runs_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Consecutive rows that agree in the first `keys` columns, one table per run.
+
+    A run may span batches. Rows must arrive sorted or at least grouped by these columns.
+    """
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [np.asarray(batch.column(i)) for i in range(keys)]
+        change = np.zeros(batch.num_rows, bool)
+        for c in columns:
+            change[1:] |= c[1:] != c[:-1]
+        bounds = [0, *np.flatnonzero(change).tolist(), batch.num_rows]
+        if held and tuple(c[0] for c in columns) != last:
+            yield pa.Table.from_batches(held)
+            held = []
+        for a, b in zip(bounds, bounds[1:]):
+            if a:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+        last = tuple(c[-1] for c in columns)
+    if held:
+        yield pa.Table.from_batches(held)
