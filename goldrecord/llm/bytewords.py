@@ -87,7 +87,7 @@ def words_of(column: pa.Array, classes: np.ndarray = ALPHANUMERIC) -> Words:
     hashes = np.empty(len(start), np.uint64)
     if len(start):
         longest = int((end - start).max())
-        size = max(_HASH_BYTES, longest)
+        size = max(min(_HASH_BYTES, len(data)), longest)
         power, inverse = _powers(size, _STEP), _powers(size, pow(_STEP, -1, 2**64))
         done = 0
         while done < len(start):

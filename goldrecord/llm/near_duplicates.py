@@ -109,9 +109,13 @@ def signatures(docs: DataFrame) -> DataFrame:
         run, "doc_id bigint, class_key binary, signature binary, bands array<bigint>")
 
 
-def similar(signed: np.ndarray, found: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which of the pairs (left, right) reach the threshold, as a matrix over all members."""
-    for i, least in enumerate(least_matches()):
+def similar(signed: np.ndarray, found: list[np.ndarray], left: np.ndarray, right: np.ndarray,
+            needed: list[int]) -> np.ndarray:
+    """Which of the pairs (left, right) reach the threshold, as a matrix over all members.
+
+    `needed` is the result of `least_matches`.
+    """
+    for i, least in enumerate(needed):
         part = slice(0, (i + 1) * STEP) if i == 0 else slice(i * STEP, (i + 1) * STEP)
         more = (signed[left, part] == signed[right, part]).sum(axis=1)
         matches = more if i == 0 else matches + more
@@ -132,9 +136,10 @@ def similar(signed: np.ndarray, found: list[np.ndarray], left: np.ndarray, right
     common = np.zeros((len(rows), len(rows)), np.float32)
     order = np.argsort(column, kind="stable")
     member, column = member[order], column[order]
-    for at in range(0, int(shared.sum()), MATRIX_COLUMNS):
-        a, b = np.searchsorted(column, [at, at + MATRIX_COLUMNS])
-        held = np.zeros((len(rows), MATRIX_COLUMNS), np.float32)
+    width = min(MATRIX_COLUMNS, max(1, int(shared.sum())))
+    for at in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(column, [at, at + width])
+        held = np.zeros((len(rows), width), np.float32)
         held[member[a:b], column[a:b] - at] = 1
         common += held @ held.T
     both = common[place[left], place[right]]
@@ -160,6 +165,8 @@ def verified_links(members: DataFrame) -> DataFrame:
     `members` has `cluster`, `blocks` (of the cluster), `id`, `copies`, `signature` and `text`.
     Returns per member and block pair: `id`, `root` (a member it is connected to), `links`.
     """
+    needed = least_matches()
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs_of(batches, 3):
             group = group.combine_chunks()
@@ -172,7 +179,7 @@ def verified_links(members: DataFrame) -> DataFrame:
             if low != high:
                 across = block[left] != block[right]
                 left, right = left[across], right[across]
-            linked = similar(signed, np.split(found, bounds[1:-1]), left, right)
+            linked = similar(signed, np.split(found, bounds[1:-1]), left, right, needed)
             yield pa.record_batch([pa.array(ids), pa.array(ids[smallest_reachable(linked)]),
                                    pa.array(linked @ copies)], ["id", "root", "links"])
 
