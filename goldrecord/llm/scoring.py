@@ -26,8 +26,8 @@ from goldrecord.llm.frames import documents, id_remainder, stored
 CLASSES = 32
 CONTEXTS = CLASSES**3
 #: Rows of weights that features are hashed to.
-WEIGHTS = 1 << 14
-STEPS, RATE = 25, 1.0
+WEIGHTS = 1 << 12
+STEPS, RATE = 20, 1.0
 #: Words whose counts go to every task, at most (16 bytes each).
 FREQUENT_WORDS = 1 << 18
 END = np.uint64(0)
@@ -125,7 +125,7 @@ def fit_weights(steps: DataFrame) -> np.ndarray:
     total = steps.agg(F.sum("n")).first()[0] or 1
     for _ in range(STEPS):
         slope = np.zeros_like(weights)
-        for part in steps.mapInArrow(gradients(weights), "row bigint, slope array<double>").toArrow().to_batches():
+        for part in steps.mapInArrow(gradients(weights.astype(np.float32)), "row bigint, slope array<double>").toArrow().to_batches():
             np.add.at(slope, part.column(0).to_numpy(), np.stack(part.column(1).to_numpy(zero_copy_only=False)) / total)
         moved += slope**2
         weights = weights + RATE * slope / np.sqrt(moved)
