@@ -87,8 +87,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     answer is `rejected`. `lang_pred` names the best language all the same. A text that is
     null or has no letter gets `und`, score 0, and is rejected, as does every text if the
     model has no language. Ties go to the first language by name. Only `text` is looked at.
+    Columns of `docs` that have the name of an added one are replaced.
     """
-    added = "lang_pred string, score double, lead double, rejected boolean"
+    added = {"lang_pred": "string", "score": "double", "lead": "double", "rejected": "boolean"}
+    rest = [f for f in docs.schema.fields if f.name != text and f.name not in added]
+    others = [f.name for f in rest]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model.open()
@@ -107,13 +110,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
                 scores.append(float(1 / (1 + np.exp2(-behind).sum())))
             extra = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(leads, pa.float64()),
                      pa.array([x < MARGIN_BYTES for x in leads], pa.bool_())]
-            yield pa.RecordBatch.from_arrays(
-                [*(c for c, n in zip(batch.columns, batch.schema.names, strict=True) if n != text), *extra],
-                [*(n for n in batch.schema.names if n != text), "lang_pred", "score", "lead", "rejected"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in others), *extra], [*others, *added])
 
-    rest = [f for f in docs.schema.fields if f.name != text]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), added])
-    return docs.mapInArrow(run, schema)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), *(f"{n} {t}" for n, t in added.items())])
+    return docs.select(*others, text).mapInArrow(run, schema)
 
 
 def held_out(column: str = "doc_id") -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldrecord.llm.bytewords import Words, mix, slices, words_of
+from goldrecord.llm.bytewords import NON_SPACE, Words, mix, slices, words_of
 from goldrecord.llm.frames import documents, stored
 from goldrecord.llm.tokens import PIECES
 from goldrecord.session import read_table
@@ -27,6 +27,8 @@ FEATURES = 1 << 18
 #: deviations more often than the rest.
 DEVIATIONS = 4.0
 SMOOTHING = 0.5
+#: Words and signs are separate pieces; all white space parts them.
+SIGNS_APART = PIECES * NON_SPACE
 #: Losing a good document costs so many times what keeping a bad one does.
 COST_OF_LOSS = 4
 
@@ -62,7 +64,7 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
         counts = np.zeros((3, FEATURES + 1), np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                found, rows = features(words_of(part.column(0), PIECES), part.num_rows)
+                found, rows = features(words_of(part.column(0), SIGNS_APART), part.num_rows)
                 label = part.column(1).cast(pa.int8()).fill_null(2).to_numpy(zero_copy_only=False)
                 for kind in range(3):
                     counts[kind, :-1] += np.bincount(found[label[rows] == kind], minlength=FEATURES)
@@ -90,7 +92,7 @@ def add_log_importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             for part in slices(batch, "text"):
-                found, rows = features(words_of(part.column(at), PIECES), part.num_rows)
+                found, rows = features(words_of(part.column(at), SIGNS_APART), part.num_rows)
                 total = np.bincount(rows, ratios[found], part.num_rows)
                 empty = np.bincount(rows, minlength=part.num_rows) == 0
                 yield part.set_column(at, "log_importance", pa.array(total, mask=empty))

@@ -27,7 +27,9 @@ CLASSES = 32
 CONTEXTS = CLASSES**3
 #: Rows of weights that features are hashed to.
 WEIGHTS = 1 << 12
-STEPS, RATE = 20, 1.0
+STEPS = 20
+#: Pull of each weight towards 0, in counts. Rare contexts then follow the more general features.
+PULL = 8.0
 #: Words whose counts go to every task, at most (16 bytes each).
 FREQUENT_WORDS = 1 << 18
 END = np.uint64(0)
@@ -104,8 +106,12 @@ def class_log_probabilities(weights: np.ndarray, context: np.ndarray) -> np.ndar
 
 
 def fit_weights(steps: DataFrame) -> np.ndarray:
-    """Fit the class model to `key` (context and class) and `n` by full gradient steps."""
-    weights, moved = np.zeros((WEIGHTS, CLASSES)), np.full((WEIGHTS, CLASSES), 1e-8)
+    """Fit the class model to `key` (context and class) and `n` by full gradient steps.
+
+    A step scales each weight's gradient by the count that the model expects for it, so that
+    frequent and rare features move at the same pace.
+    """
+    weights = np.zeros((WEIGHTS, CLASSES))
 
     def gradients(now: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,21 +120,22 @@ def fit_weights(steps: DataFrame) -> np.ndarray:
                 np.add.at(seen.reshape(-1), batch.column(0).to_numpy(), batch.column(1).to_numpy())
             context = np.flatnonzero(seen.any(axis=1))
             n = seen[context]
-            slope = n - n.sum(axis=1, keepdims=True) * np.exp(class_log_probabilities(now, context))
-            out = np.zeros((WEIGHTS, CLASSES))
+            expected = n.sum(axis=1, keepdims=True) * np.exp(class_log_probabilities(now, context))
+            out = np.zeros((WEIGHTS, 2 * CLASSES))
             for feature in context_features(context).T:
-                np.add.at(out, feature, slope)
+                np.add.at(out, feature, np.concatenate([n - expected, expected], axis=1))
             at = np.flatnonzero(out.any(axis=1))
-            yield pa.record_batch([pa.array(at), pa.array(list(out[at]), pa.list_(pa.float64()))], ["row", "slope"])
+            yield pa.record_batch([pa.array(at), pa.array(list(out[at]), pa.list_(pa.float64()))], ["row", "sums"])
         return run
 
-    total = steps.agg(F.sum("n")).first()[0] or 1
+    features = context_features(np.zeros(1, np.int64)).shape[1]
     for _ in range(STEPS):
-        slope = np.zeros_like(weights)
-        for part in steps.mapInArrow(gradients(weights.astype(np.float32)), "row bigint, slope array<double>").toArrow().to_batches():
-            np.add.at(slope, part.column(0).to_numpy(), np.stack(part.column(1).to_numpy(zero_copy_only=False)) / total)
-        moved += slope**2
-        weights = weights + RATE * slope / np.sqrt(moved)
+        sums = np.zeros((WEIGHTS, 2 * CLASSES))
+        for part in steps.mapInArrow(gradients(weights.astype(np.float32)), "row bigint, sums array<double>").toArrow().to_batches():
+            if part.num_rows:
+                np.add.at(sums, part.column(0).to_numpy(), np.stack(part.column(1).to_numpy(zero_copy_only=False)))
+        slope, expected = sums[:, :CLASSES] - PULL * weights, sums[:, CLASSES:]
+        weights += np.log1p(np.maximum(slope / (expected + PULL), -0.9)) / features
     return weights
 
 
@@ -140,6 +147,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training), `train_tokens`, `base_score` (log10 by smoothed counts alone) and `score`
     (log10 by the model). A null or empty text is its end alone. Without training texts all
     words are unknown and all classes equally likely. Repeated rows are scored one by one.
+    Columns of `docs` that have the name of an added one are replaced.
     """
     counts = stored(count_training(training), "counts")
     words = counts.where("kind >= 0")
@@ -163,7 +171,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     order = np.argsort(keys)
     keys, logs = keys[order], np.log10(frequent.n.to_numpy(float)[order] + 0.5)
 
-    names = [f.name for f in docs.schema.fields if f.name != "text"]
+    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    docs = docs.drop(*added)
+    names = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
