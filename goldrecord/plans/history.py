@@ -31,7 +31,7 @@ from goldrecord.operators.merge import (
     step_summaries,
 )
 from goldrecord.operators.normalise import align_master
-from goldrecord.plans.common import DATE_COLUMN, Tables, master_output, steps_of
+from goldrecord.plans.common import DATE_COLUMN, LOADED_COLUMN, Tables, master_output, steps_of
 from goldrecord.session import work_folder
 from goldrecord.sources.snapshots import SnapshotStore
 from goldrecord.spec import Contract
@@ -121,42 +121,73 @@ class HistoryReplay:
         self.dates_per_job = dates_per_job
         self.stage_store = SnapshotStore(spark, store.root + "/_staged_steps")
 
-    def _staged(self) -> DataFrame:
-        """Per-(date, key) summaries of every step, written once and reused on restart."""
-        if not self.stage_store.exists():
-            steps = feed_steps(_rows(self.feed_tables), self.contract)
-            summary = step_summaries(steps, self.contract, by=["__order"])
-            # Sorted by date within each file, so a chunk's date filter skips
-            # row groups by their statistics; no folder per date, so the file
-            # count does not grow with the number of dates.
-            self.stage_store.publish(summary.sortWithinPartitions("__order"),
-                                     kind="staged_steps")
-        return self.stage_store.read()
+    def _files(self) -> dict[str, list[int]]:
+        """Rows and landing time of every dated file, which tell new and resent files."""
+        out = {}
+        for feed, table in self.feed_tables.items():
+            found = table.groupBy(DATE_COLUMN).agg(F.count("*"), F.max(F.unix_micros(LOADED_COLUMN)))
+            out |= {f"{date}/{feed}": [rows, landed] for date, rows, landed in found.collect()}
+        return out
+
+    def _stage(self) -> int:
+        """The version that holds the per-(date, key) summaries of all files as they are now.
+
+        They are written once and reused until a file is added or sent again.
+        """
+        files = self._files()
+        if self.stage_store.metadata().get("files") == files:
+            return self.stage_store.latest()
+        steps = feed_steps(_rows(self.feed_tables), self.contract)
+        summary = step_summaries(steps, self.contract, by=["__order"])
+        # Sorted by date within each file, so a chunk's date filter skips row groups by their
+        # statistics; no folder per date, so the file count does not grow with the dates.
+        return self.stage_store.publish(summary.sortWithinPartitions("__order"), kind="staged_steps", files=files)
 
     def dates(self) -> list[int]:
-        staged = self._staged()
+        staged = self.stage_store.read(self._stage())
         return [r[0] for r in staged.select("__order").distinct().orderBy("__order").collect()]
 
+    def _last_replayed(self, stage: int | None = None) -> int | None:
+        """The newest version that a replay committed.
+
+        With `stage`, the newest one whose files, up to its date, are those of that stage.
+        Versions that other jobs published in between do not count.
+        """
+        def until(version: int, date: str) -> dict:
+            files = self.stage_store.metadata(version)["files"]
+            return {f: v for f, v in files.items() if int(f.split("/")[0]) <= int(date)}
+
+        for version in reversed(self.store.versions()):
+            meta = self.store.metadata(version)
+            if "stage" in meta and (stage is None or until(meta["stage"], meta["as_of"]) == until(stage, meta["as_of"])):
+                return version
+        return None
+
     def last_applied(self) -> int | None:
-        applied = self.store.metadata().get("as_of")
-        return int(applied) if applied is not None else None
+        version = self._last_replayed()
+        return int(self.store.metadata(version)["as_of"]) if version is not None else None
 
     def run(self, initial: DataFrame, stop_after: int | None = None) -> int | None:
         """Apply the remaining dates; stop after `stop_after` of them when given.
 
-        Returns the last applied date.
+        A file that is new or was sent again for an applied date takes the replay back to
+        the snapshot before that date. Returns the last applied date.
         """
-        staged = self._staged()
-        done = self.last_applied()
+        stage = self._stage()
+        staged = self.stage_store.read(stage)
+        base = self._last_replayed(stage)
+        done = int(self.store.metadata(base)["as_of"]) if base is not None else None
         todo = [d for d in self.dates() if done is None or d > done]
+        if not todo and base is not None and base != self.store.latest():
+            self.store.publish(self.store.read(base), as_of=str(done), stage=stage)
         if stop_after is not None:
             todo = todo[:stop_after]
         for i in range(0, len(todo), self.dates_per_job):
             chunk = todo[i:i + self.dates_per_job]
-            current = self.store.read() if self.store.exists() else initial
+            current = self.store.read(base) if base is not None else initial
             daily = staged.where(F.col("__order").between(chunk[0], chunk[-1]))
             spans = validity_spans(dated_states(current, daily, self.contract))
-            self.store.publish_spans(spans, chunk)
+            base = self.store.publish_spans(spans, chunk, stage=stage)[-1]
             log.info("replay applied %s to %s", chunk[0], chunk[-1])
         return self.last_applied()
 
