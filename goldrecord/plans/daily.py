@@ -113,8 +113,9 @@ def run_date(spark: SparkSession, store: SnapshotStore, contract: Contract,
 
 
 def _run_and_publish(spark: SparkSession, folder: str, job: str, feeds: Sequence[str],
-                     date: str, start_empty: bool = False) -> DataFrame:
-    t = Tables(spark, folder)
+                     date: str, start_empty: bool = False,
+                     order: Sequence[str] | None = None) -> DataFrame:
+    t = Tables(spark, folder, order)
     store = SnapshotStore(spark, work_folder(spark, job))
     initial = None if start_empty else t.master()
     tables = {f: t.feed(f) for f in feeds}
@@ -136,10 +137,11 @@ def feed_daily_run(spark: SparkSession, folder: str, feed: str = "erp",
     return _run_and_publish(spark, folder, f"daily-{feed}-{date}", feeds, date)
 
 
-def consolidate_feeds(spark: SparkSession, folder: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """All feeds of one date, erp then catalog then web, applied and published once."""
-    t = Tables(spark, folder)
-    return _run_and_publish(spark, folder, f"consolidate-{date}", list(t.contract.order), date)
+def consolidate_feeds(spark: SparkSession, folder: str, date: str = DEFAULT_DATE,
+                      order: Sequence[str] | None = None) -> DataFrame:
+    """All feeds of one date applied in `order` (erp, catalog, web) and published once."""
+    feeds = list(Tables(spark, folder, order).contract.order)
+    return _run_and_publish(spark, folder, f"consolidate-{date}", feeds, date, order=order)
 
 
 def feed_upsert(spark: SparkSession, folder: str, feed: str = "web",

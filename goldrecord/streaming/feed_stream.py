@@ -33,15 +33,13 @@ def feed_streams(spark: SparkSession, folder: str, t: Tables,
     """The feed tables as one stream, each row tagged with its feed in `__feed`."""
     parts = []
     for f in t.contract.order:
-        # A file source watches a folder; the glob keeps this feed's files
-        # (a whole table, or one file per landed date), whose footers give
-        # the schema.
-        pattern = f"{FEED_TABLES[f]}*.parquet"
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        # A feed's files: a whole table in one file, a folder of part files, or one file
+        # per landed date. Their footers give the schema.
+        pattern = f"{folder.rstrip('/')}/{FEED_TABLES[f]}*.parquet"
+        reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        s = reader.parquet(folder)
+        s = reader.parquet(pattern)
         parts.append(s.withColumn("__feed", F.lit(f)))
     out = parts[0]
     for p in parts[1:]:
@@ -50,10 +48,15 @@ def feed_streams(spark: SparkSession, folder: str, t: Tables,
 
 
 def apply_micro_batch(batch: DataFrame, epoch: int, store: SnapshotStore, contract: Contract,
-                      initial: DataFrame) -> None:
-    """Apply one micro-batch's files in landing order and publish the snapshot once."""
-    meta = store.metadata()
-    if meta.get("epoch") is not None and meta["epoch"] >= epoch:
+                      initial: DataFrame, stream: str) -> None:
+    """Apply one micro-batch's files in landing order and publish the snapshot once.
+
+    Epochs count from 0 in every checkpoint, so they are compared only with those that the
+    same `stream` (the id in its checkpoint) has published.
+    """
+    published = (store.metadata(v) for v in reversed(store.versions()))
+    last = next((m["epoch"] for m in published if m.get("stream") == stream), -1)
+    if last >= epoch:
         log.info("micro-batch %d already published; skipped", epoch)
         return
     # One narrow pass finds each file's landing time; it has one row per file
@@ -74,7 +77,7 @@ def apply_micro_batch(batch: DataFrame, epoch: int, store: SnapshotStore, contra
                                                           ["__feed", DATE_COLUMN])
             rows[f] = part.select(*[F.col(f"`{c}`") for c in spec.read], DATE_COLUMN, "__order")
     current = store.read() if store.exists() else align_master(initial, contract.master)
-    store.publish(apply_steps(current, rows, contract), epoch=epoch)
+    store.publish(apply_steps(current, rows, contract), epoch=epoch, stream=stream)
 
 
 def run_stream(spark: SparkSession, folder: str, store: SnapshotStore, checkpoint: str,
@@ -84,8 +87,13 @@ def run_stream(spark: SparkSession, folder: str, store: SnapshotStore, checkpoin
     contract = t.contract
     initial = t.master()
     stream = feed_streams(spark, folder, t, max_files_per_trigger)
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        own_id = spark.read.text(f"{checkpoint}/metadata").first()[0]
+        apply_micro_batch(batch, epoch, store, contract, initial, own_id)
+
     query = (stream.writeStream
-             .foreachBatch(lambda df, epoch: apply_micro_batch(df, epoch, store, contract, initial))
+             .foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
