@@ -22,7 +22,8 @@ from goldrecord.session import read_table
 
 #: Labelled rows that the target model and the sample's size are fitted on, at most.
 LABELLED_ROWS = 50_000
-FEATURES = 1 << 18
+#: Even numbers are single pieces, odd ones pairs, so that the many pairs do not blur the words.
+FEATURES = 1 << 22
 #: A feature counts if the labelled rows that hold it are good or bad so many standard
 #: deviations more often than the rest.
 DEVIATIONS = 4.0
@@ -37,63 +38,71 @@ def features(words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features and their text's row, each once per text: single pieces, pairs, and the
     share of pieces that repeat the one, two or three before (under 1/8, under 1/4, more)."""
     h, row = words.hash, words.row
-    found, at = [h], [row]
+    single, pair = [h], mix(h[:-1] * np.uint64(3) + h[1:])
+    at = [row]
     size = np.bincount(row, minlength=rows)
+    held = np.flatnonzero(size)
     for step in (1, 2, 3):
         near = row[step:] == row[:-step]
         repeats = np.bincount(row[step:][near & (h[step:] == h[:-step])], minlength=rows)
-        held = np.flatnonzero(size)
-        found.append(mix((np.minimum(repeats[held] * 8 // size[held], 2) + 16 * step).astype(np.uint64)))
+        single.append(mix((np.minimum(repeats[held] * 8 // size[held], 2) + 16 * step).astype(np.uint64)))
         at.append(held)
-        if step == 1:
-            found.append(mix(h[:-1] * np.uint64(3) + h[1:])[near])
-            at.append(row[1:][near])
-    bucket = np.concatenate(found) & np.uint64(FEATURES - 1)
+    near = row[1:] == row[:-1]
+    at.append(row[1:][near])
+    odd, every = np.uint64(1), np.uint64(FEATURES - 1)
+    bucket = np.concatenate([np.concatenate(single) & every & ~odd, pair[near] & every | odd])
     both = np.unique(np.concatenate(at).astype(np.int64) * FEATURES + bucket.astype(np.int64))
     return both % FEATURES, both // FEATURES
 
 
-def log_ratios(docs: DataFrame) -> np.ndarray:
-    """For each feature, the log of its frequency in target texts over that in all texts.
-
-    `docs` has `text` and a boolean `target`, null for rows without a label. Features on
-    which the labels do not agree clearly get 0. The result has FEATURES numbers, whatever
-    the number of rows.
-    """
+def texts_by_feature(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """`feature`, `texts` that hold it and `good` ones among them; of all features or the `wanted` ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((3, FEATURES + 1), np.int64)
+        counts = np.zeros((2, FEATURES), np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
                 found, rows = features(words_of(part.column(0), SIGNS_APART), part.num_rows)
-                label = part.column(1).cast(pa.int8()).fill_null(2).to_numpy(zero_copy_only=False)
-                for kind in range(3):
-                    counts[kind, :-1] += np.bincount(found[label[rows] == kind], minlength=FEATURES)
-                    counts[kind, -1] += np.count_nonzero(label == kind)
-        at = np.flatnonzero(counts.any(axis=0))
-        bad, good, rest = counts[:, at]
-        yield pa.record_batch([pa.array(at), pa.array(bad + good + rest), pa.array(good), pa.array(bad)],
-                              ["feature", "raw", "good", "bad"])
-
-    sums = docs.select("text", "target").mapInArrow(run, "feature bigint, raw bigint, good bigint, bad bigint") \
-        .groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("raw", "good", "bad"))).toPandas()
-    counts = np.zeros((3, FEATURES + 1))
-    counts[:, sums.feature.to_numpy(np.int64)] = sums[["raw", "good", "bad"]].to_numpy(float).T
-    (raw, good, bad), (texts, good_texts, bad_texts) = counts[:, :-1], counts[:, -1]
+                good = part.column(1).fill_null(False).to_numpy(zero_copy_only=False)
+                counts[0] += np.bincount(found, minlength=FEATURES)
+                counts[1] += np.bincount(found[good[rows]], minlength=FEATURES)
+        at = np.flatnonzero(counts[0]) if wanted is None else wanted[counts[0, wanted] > 0]
+        yield pa.record_batch([pa.array(at), *map(pa.array, counts[:, at])], ["feature", "texts", "good"])
+
+    return docs.select("text", "target").mapInArrow(run, "feature bigint, texts bigint, good bigint") \
+        .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("good").alias("good"))
+
+
+def log_ratios(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Features, and the log of each one's frequency in target texts over that in all texts.
+
+    `docs` has `text` and a boolean `target`, null for rows without a label. Only features on
+    which the labels clearly agree are returned; all others count as 0. They are found among
+    the labelled rows, then counted in all rows.
+    """
+    texts = {target: n for target, n in docs.groupBy("target").count().collect()}
+    good_texts, bad_texts = texts.get(True, 0), texts.get(False, 0)
     if not good_texts or not bad_texts:
-        return np.zeros(FEATURES)
+        return np.zeros(0, np.int64), np.zeros(0)
     share = good_texts / (good_texts + bad_texts)
-    clear = abs(good - (good + bad) * share) > DEVIATIONS * np.sqrt((good + bad) * share * (1 - share))
-    return np.where(clear, np.log((good + SMOOTHING) / (raw * good_texts / texts + SMOOTHING)), 0)
+    apart = F.abs(F.col("good") - F.col("texts") * share)
+    clear = texts_by_feature(docs.where("target is not null")) \
+        .where(apart > DEVIATIONS * F.sqrt(F.col("texts") * share * (1 - share))).toPandas().sort_values("feature")
+    wanted = clear.feature.to_numpy(np.int64)
+    raw = texts_by_feature(docs, wanted).toPandas().set_index("feature").texts.reindex(wanted).to_numpy(float)
+    expected = raw * good_texts / sum(texts.values())
+    return wanted, np.log((clear.good.to_numpy(float) + SMOOTHING) / (expected + SMOOTHING))
 
 
-def add_log_importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def add_log_importance(docs: DataFrame, wanted: np.ndarray, ratios: np.ndarray) -> DataFrame:
     """Replace `text` by `log_importance`; null if the text has no word or sign."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.zeros(FEATURES)
+        weights[wanted] = ratios
         for batch in batches:
             at = batch.schema.get_field_index("text")
             for part in slices(batch, "text"):
                 found, rows = features(words_of(part.column(at), SIGNS_APART), part.num_rows)
-                total = np.bincount(rows, ratios[found], part.num_rows)
+                total = np.bincount(rows, weights[found], part.num_rows)
                 empty = np.bincount(rows, minlength=part.num_rows) == 0
                 yield part.set_column(at, "log_importance", pa.array(total, mask=empty))
 
@@ -149,7 +158,7 @@ def select_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # The sample is bounded, so it may be sent to every task.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
     scored = stored(add_log_importance(rows.withColumn("noise", F.xxhash64("doc_id", "text", F.lit("gumbel"))),
-                                       log_ratios(rows)), "importance")
+                                       *log_ratios(rows)), "importance")
     uniform = (F.col("noise") / F.lit(2.0**64) + 0.5) * (1 - 1e-12) + 5e-13
     scored = scored.withColumn("sample_key", F.col("log_importance") - F.log(-F.log(uniform)))
     fitted = scored.where("target is not null and log_importance is not null") \
