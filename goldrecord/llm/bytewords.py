@@ -22,7 +22,7 @@ ALPHANUMERIC = np.array(
 #: Everything but ASCII white space makes words.
 NON_SPACE = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)], dtype=np.uint8)
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 _HASH_BYTES = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) \

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from goldrecord.llm.bytewords import slices
 from goldrecord.llm.frames import documents
-from goldrecord.llm.tokens import encode_with_end, encoder, vocabulary_file
+from goldrecord.llm.tokens import ENCODED_BYTES, encode_with_end, encoder, vocabulary_file
 
 WINDOW = 4096
 #: Cost of dividing a document, in padding ids: at a sentence's end, and inside a sentence.
@@ -145,7 +145,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = _Stream(window, sentence_ends(tokenizer), TaskContext.get().partitionId() << 33)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED_BYTES):
                 stream.add(part.column(0), *encode_with_end(part.column(1), tokenizer, end_id))
                 if len(stream.ids) >= CHUNK_IDS:
                     yield stream.windows(last=False)

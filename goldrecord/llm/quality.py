@@ -58,15 +58,15 @@ def features(words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
 def texts_by_feature(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """`feature`, `texts` that hold it and `good` ones among them; of all features or the `wanted` ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, FEATURES), np.int64)
+        counts = np.zeros((2, FEATURES), np.int32)
         for batch in batches:
             for part in slices(batch, "text"):
                 found, rows = features(words_of(part.column(0), SIGNS_APART), part.num_rows)
                 good = part.column(1).fill_null(False).to_numpy(zero_copy_only=False)
-                counts[0] += np.bincount(found, minlength=FEATURES)
-                counts[1] += np.bincount(found[good[rows]], minlength=FEATURES)
+                np.add.at(counts[0], found, 1)
+                np.add.at(counts[1], found[good[rows]], 1)
         at = np.flatnonzero(counts[0]) if wanted is None else wanted[counts[0, wanted] > 0]
-        yield pa.record_batch([pa.array(at), *map(pa.array, counts[:, at])], ["feature", "texts", "good"])
+        yield pa.record_batch([pa.array(at), *map(pa.array, counts[:, at].astype(np.int64))], ["feature", "texts", "good"])
 
     return docs.select("text", "target").mapInArrow(run, "feature bigint, texts bigint, good bigint") \
         .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("good").alias("good"))
@@ -96,7 +96,7 @@ def log_ratios(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def add_log_importance(docs: DataFrame, wanted: np.ndarray, ratios: np.ndarray) -> DataFrame:
     """Replace `text` by `log_importance`; null if the text has no word or sign."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros(FEATURES)
+        weights = np.zeros(FEATURES, np.float32)
         weights[wanted] = ratios
         for batch in batches:
             at = batch.schema.get_field_index("text")

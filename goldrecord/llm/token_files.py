@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from goldrecord.llm.bytewords import slices
 from goldrecord.llm.frames import documents
-from goldrecord.llm.tokens import encode_with_end, vocabulary_file
+from goldrecord.llm.tokens import ENCODED_BYTES, encode_with_end, vocabulary_file
 from goldrecord.session import work_folder
 
 #: A segment ends with the document that reaches so many ids.
@@ -82,7 +82,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", ENCODED_BYTES):
                 ids, sizes = encode_with_end(rows.column(1), tokenizer, end_id)
                 held.append((rows.column(0).to_pylist(), sizes, ids))
                 if sum(len(h[2]) for h in held) >= SEGMENT_IDS:

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 from goldrecord.llm.bytewords import words_of
 
+#: Bytes of text encoded at a time; each call sorts new words into the known ones.
+ENCODED_BYTES = 1 << 22
 #: Distinct words kept per Python worker (about 40 bytes each).
 KEPT_WORDS = 2_000_000
 #: Blanks and line ends part pieces, and so does a change between ASCII letters (1) and
