@@ -1,10 +1,12 @@
 """Command line: run the daily job, replay the history, or write any report.
 
     python -m goldrecord daily  --tables DIR --store DIR --feed erp|catalog|web|all --date yyyyMMdd
+                                [--files DIR]
     python -m goldrecord replay --tables DIR --store DIR [--dates-per-job N]
     python -m goldrecord report NAME --tables DIR --out DIR
 
-`--tables` is the folder of stored tables (feeds, master, column contract).
+`--tables` is the folder of stored tables (feeds, master, column contract). With `--files`,
+the daily job reads the feeds from delivered files `<feed>-<yyyyMMdd>.csv` of that folder.
 The store is the folder of published master snapshots; while it is empty the
 stored master table is the starting point. The session is taken from
 `spark-submit` (or a local one when run directly).
@@ -49,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     d.add_argument("--store", required=True)
     d.add_argument("--feed", required=True)
     d.add_argument("--date", required=True)
+    d.add_argument("--files", help="folder of delivered CSV files")
     r = sub.add_parser("replay", help="replay every dated file, one snapshot per date")
     r.add_argument("--tables", required=True)
     r.add_argument("--store", required=True)
@@ -65,8 +68,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "daily":
         feeds = list(t.contract.order) if args.feed == "all" else [t.contract.feed(args.feed).name]
         store = SnapshotStore(spark, args.store)
-        report = daily.run_date(spark, store, t.contract, {f: t.feed(f) for f in feeds},
-                                args.date, feeds, initial=t.master())
+        tables = daily.delivered_files(spark, args.files, args.date, feeds) if args.files \
+            else {f: t.feed(f) for f in feeds}
+        report = daily.run_date(spark, store, t.contract, tables, args.date, feeds, initial=t.master())
         print(f"applied {report.applied}, missing {report.missing}, version {report.version}")
     elif args.command == "replay":
         store = SnapshotStore(spark, args.store)

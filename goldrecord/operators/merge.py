@@ -40,13 +40,9 @@ from goldrecord.spec import (
     Contract,
 )
 
-# Positions encode the feed of a step in their last decimal digit.
-FEED_SLOTS = 10
-
-
-def step_position(order_value: Column, feed_rank: int) -> Column:
-    """A sortable step position: an order value (a date, a landing time) then the feed rank."""
-    return order_value.cast("long") * F.lit(FEED_SLOTS) + F.lit(feed_rank)
+# Positions encode the feed of a step in their last three decimal digits. Landing times in
+# microseconds still fit into a long with them.
+FEED_SLOTS = 1000
 
 
 def date_order(date_col: Column | str = "feed_date") -> Column:
@@ -82,6 +78,8 @@ def feed_steps(rows: Mapping[str, DataFrame], contract: Contract) -> DataFrame:
     key. All feeds share one aggregation, so one shuffle serves them all, and
     summaries grouped by (__order, __key) reuse its partitioning.
     """
+    if len(contract.order) > FEED_SLOTS:
+        raise ValueError(f"{len(contract.order)} feeds; step positions hold {FEED_SLOTS}")
     feeds = [f for f in contract.order if f in rows]
     parts = []
     for f in feeds:

@@ -57,10 +57,6 @@ class Tables:
         return self.table(MASTER_TABLE)
 
 
-def feed_rank(contract: Contract, feed: str) -> int:
-    return contract.order.index(feed)
-
-
 def batch_of(contract: Contract, feed: str, rows: DataFrame, keep: Sequence[str] = (),
              dedupe: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Normalised rows of a feed; with `dedupe`, one per (by..., key)."""

@@ -28,7 +28,7 @@ from goldrecord.plans.common import (
     steps_of,
 )
 from goldrecord.session import work_folder
-from goldrecord.sources.feeds import rows_of_date
+from goldrecord.sources.feeds import read_dated_csv, rows_of_date
 from goldrecord.sources.snapshots import SnapshotStore
 from goldrecord.spec import Contract
 
@@ -47,9 +47,12 @@ class RunReport:
 
 def feeds_with_rows(spark: SparkSession, feed_tables: Mapping[str, DataFrame], date: str,
                     feeds: Sequence[str]) -> list[str]:
-    """Which feeds have a file (any row) for the date, found in one small job."""
+    """Which feeds have a file (any row) for the date, found in one small job.
+
+    Feeds without a table have none.
+    """
     probes = [rows_of_date(feed_tables[f], date).select(F.lit(f).alias("feed")).limit(1)
-              for f in feeds]
+              for f in feeds if f in feed_tables]
     if not probes:
         return []
     u = probes[0]
@@ -59,6 +62,13 @@ def feeds_with_rows(spark: SparkSession, feed_tables: Mapping[str, DataFrame], d
     return [f for f in feeds if f in found]
 
 
+def delivered_files(spark: SparkSession, folder: str, date: str,
+                    feeds: Sequence[str]) -> dict[str, DataFrame]:
+    """The delivered CSV files `<folder>/<feed>-<date>.csv` as feed tables; missing ones are left out."""
+    found = {f: read_dated_csv(spark, f"{folder.rstrip('/')}/{f}", date) for f in feeds}
+    return {f: rows.withColumn(DATE_COLUMN, F.lit(date)) for f, rows in found.items() if rows is not None}
+
+
 def empty_master(spark: SparkSession, contract: Contract) -> DataFrame:
     cols = ["_id", *contract.master.columns]
     return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in cols))
@@ -160,10 +170,11 @@ def feed_upsert(spark: SparkSession, folder: str, feed: str = "web",
     return master_output(apply_steps(master, {spec.name: steps_of(rows)}, t.contract), t.contract)
 
 
-def bootstrap_load(spark: SparkSession, folder: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """The first master, made from the first ERP file when no snapshot exists."""
+def bootstrap_load(spark: SparkSession, folder: str, date: str = DEFAULT_DATE,
+                   store: SnapshotStore | None = None) -> DataFrame:
+    """The first master, made from the first ERP file when `store` (default: a new one) is empty."""
     t = Tables(spark, folder)
-    store = SnapshotStore(spark, work_folder(spark, "bootstrap"))
+    store = store or SnapshotStore(spark, work_folder(spark, "bootstrap"))
     if store.exists():
         raise RuntimeError("a master snapshot exists already; bootstrap only starts a store")
     run_date(spark, store, t.contract, {"erp": t.feed("erp")}, date, ["erp"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from goldrecord.plans.common import DEFAULT_DATE, Tables, master_output, raw_col
 from goldrecord.products import MASTER_TABLE, WAREHOUSE_TABLES
 from goldrecord.session import work_folder
 from goldrecord.sources.documents import read_documents, read_master, write_documents
-from goldrecord.sources.feeds import read_feed_csv, rows_of_date
+from goldrecord.sources.feeds import is_missing_path, read_feed_csv, rows_of_date
 from goldrecord.sources.snapshots import SnapshotStore
 from goldrecord.sources.warehouse import bulk_load, upsert_table
 
@@ -67,15 +68,23 @@ def warehouse_bulk_load(spark: SparkSession, folder: str, date: str = DEFAULT_DA
 
 
 def warehouse_upsert(spark: SparkSession, folder: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """One date's raw ERP file loaded, then upserted by key into the ERP warehouse table."""
+    """One date's raw ERP file loaded, then upserted by key into the ERP warehouse table.
+
+    A warehouse table that does not exist yet counts as empty.
+    """
     t = Tables(spark, folder)
     root = work_folder(spark, "warehouse")
     batch = _erp_batch_raw(t, date)
     load = SnapshotStore(spark, f"{root}/erp_load")
     bulk_load(spark, batch, f"{root}/stage-{date}", load_table=load)
     target = SnapshotStore(spark, f"{root}/erp_target")
-    target.publish(t.table(WAREHOUSE_TABLES["erp"]), kind="initial")
+    try:
+        stored = t.table(WAREHOUSE_TABLES["erp"])
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        stored = None
     # The upsert takes the batch itself, not its CSV read-back, so a key that
     # CSV cannot tell from NULL ('' versus NULL) keeps matching as stored.
-    result = upsert_table(target, batch)
+    result = upsert_table(target, batch, initial=stored)
     return pack_fields(result, keep=["codsap"])

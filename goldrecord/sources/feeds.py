@@ -52,7 +52,7 @@ def dated_feed_path(prefix: str, date: str) -> str:
     return f"{prefix}-{date}.csv"
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None)
     name = cond() if callable(cond) else getattr(err, "getErrorClass", lambda: None)()
     return name == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
@@ -69,7 +69,7 @@ def read_dated_csv(spark: SparkSession, prefix: str, date: str, **options) -> Da
         df.schema  # resolves the file list now, so a missing file is seen here
         return df
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             log.warning("no file for %s on %s: %s", prefix, date, path)
             return None
         raise
@@ -78,13 +78,3 @@ def read_dated_csv(spark: SparkSession, prefix: str, date: str, **options) -> Da
 def rows_of_date(feed_table: DataFrame, date: str, date_column: str = DATE_COLUMN) -> DataFrame:
     """The rows of one dated file in a feed table; the filter reaches the Parquet scan."""
     return feed_table.where(F.col(date_column) == F.lit(date))
-
-
-def feed_dates(feed_table: DataFrame, date_column: str = DATE_COLUMN) -> list[str]:
-    """Dates that have rows, ascending. One small aggregate; dates are few."""
-    return [r[0] for r in feed_table.select(date_column).distinct()
-            .orderBy(date_column).collect()]
-
-
-def has_rows(df: DataFrame) -> bool:
-    return not df.isEmpty()

@@ -66,8 +66,12 @@ def upsert_rows(target: DataFrame | None, batch: DataFrame, key: str = "codsap")
     return kept.unionByName(aligned)
 
 
-def upsert_table(store: SnapshotStore, batch: DataFrame, key: str = "codsap") -> DataFrame:
-    """Upsert into a versioned table and publish the result in one commit."""
-    result = upsert_rows(store.read(), batch, key)
+def upsert_table(store: SnapshotStore, batch: DataFrame, key: str = "codsap",
+                 initial: DataFrame | None = None) -> DataFrame:
+    """Upsert into a versioned table and publish the result in one commit.
+
+    `initial` holds the table's rows while the store is still empty.
+    """
+    result = upsert_rows(store.read() if store.exists() else initial, batch, key)
     store.publish(result, kind="upsert")
     return store.read()
