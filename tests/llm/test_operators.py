@@ -157,6 +157,18 @@ def test_repeated_passages_are_found_and_cut(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def spans(spark, *texts: list[str]) -> list[tuple[int, int, int, int]]:
+    """Where the texts, numbered in order, repeat earlier ones: document, start, end and earlier document."""
+    found = passages.repeated_passages(frame(spark, [(i, " ".join(t)) for i, t in enumerate(texts)]))
+    return sorted((r.doc_id, r.start_word, r.end_word, r.earlier_id) for r in found.collect())
+
+
+def test_own_words_between_repeated_sections_are_no_passage(spark):
+    header, footer, own = prose(100, 21), prose(100, 22), prose(400, 23)
+    found = spans(spark, header + footer, header + own + footer)
+    assert len(found) == 2 and found[0][2] <= 100 and found[1][1] >= 500
+
+
 def test_languages_of_held_out_texts_are_recognised(spark, docs, empty):
     syllables = {"aa": ["tho", "ing", "shr", "ow"], "bb": ["eux", "oi", "que", "ç"], "cc": ["sch", "ung", "keit", "ä"]}
     rng = random.Random(9)
