@@ -115,6 +115,16 @@ def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[at], at
 
 
+def long_ngrams(words: Words, n: int) -> np.ndarray:
+    """Hashes of the `n` words from each word on, also across the ends of texts; fewer steps than `ngrams`."""
+    out, width = words.hash, 1
+    while width < n:
+        step = min(width, n - width)
+        out = mix(out[:-step] * np.uint64(_STEP) + out[step:])
+        width += step
+    return out
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES):
     """The rows of `batch` in slices whose texts hold about `limit` bytes; one text stays whole."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

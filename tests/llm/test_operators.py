@@ -169,6 +169,14 @@ def test_own_words_between_repeated_sections_are_no_passage(spark):
     assert len(found) == 2 and found[0][2] <= 100 and found[1][1] >= 500
 
 
+def test_a_passage_stands_in_one_earlier_text_as_a_whole(spark):
+    parts = [prose(20, 30 + i) for i in range(6)]
+    joined = sum(parts, [])
+    # The parts occur one by one first, then together, then together once more.
+    found = spans(spark, *parts, joined, prose(50, 40) + joined)
+    assert found == [(7, 50, 170, 6)]
+
+
 def test_languages_of_held_out_texts_are_recognised(spark, docs, empty):
     syllables = {"aa": ["tho", "ing", "shr", "ow"], "bb": ["eux", "oi", "que", "ç"], "cc": ["sch", "ung", "keit", "ä"]}
     rng = random.Random(9)
