@@ -153,7 +153,7 @@ def test_repeated_passages_are_found_and_cut(docs, empty):
     assert {(r.doc_id, r.earlier_id) for r in found.collect()} == {(9, 8), (10, 8), (13, 8)}
     left = {r.doc_id: r.text for r in passages.without_passages(docs, found).collect()}
     assert left[8] == dict(odd_texts())[8] and left[12] == dict(odd_texts())[12]
-    assert words(left[13])[:80] == prose(80, 4) and len(words(left[13])) <= 80 + 2 * passages.WINDOW
+    assert words(left[13])[:80] == prose(80, 4) and len(words(left[13])) == 80
     assert passages.repeated_passages(empty).count() == 0
 
 
@@ -177,6 +177,15 @@ def test_a_passage_stands_in_one_earlier_text_as_a_whole(spark):
     assert found == [(7, 50, 170, 6)]
 
 
+def test_passages_of_51_words_are_found_with_their_true_ends(spark):
+    firsts = [prose(120, 100 + i) for i in range(80)]
+    sizes = [50 + i % 4 for i in range(80)]
+    later = [prose(30, 300 + i) + t[40:40 + n] + prose(30, 500 + i) for i, (t, n) in enumerate(zip(firsts, sizes))]
+    assert spans(spark, *firsts, *later) == [(80 + i, 30, 30 + n, i) for i, n in enumerate(sizes) if n > 50]
+    edited = [*firsts[0][40:70], "changed", *firsts[0][71:100]]
+    assert spans(spark, firsts[0], prose(30, 300) + edited + prose(30, 500)) == [(1, 30, 90, 0)]
+
+
 def test_languages_of_held_out_texts_are_recognised(spark, docs, empty):
     syllables = {"aa": ["tho", "ing", "shr", "ow"], "bb": ["eux", "oi", "que", "ç"], "cc": ["sch", "ung", "keit", "ä"]}
     rng = random.Random(9)
