@@ -2,7 +2,8 @@
 
 Vectors are dealt to shards, and each shard gets a graph. Every vector is searched for in
 every shard's graph. Cosines are verified in double precision, and linked vectors are
-united. A vector with more links than a beam holds is compared with its shard in full.
+united. A vector with more links than a beam holds is compared with its shard in full, and
+so are all vectors if the shard's graph misses links.
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ def links_in_graph(graph: Graph, exact: np.ndarray, queries: np.ndarray) -> Iter
     for at in range(0, len(queries), QUERIES):
         block = queries[at:at + QUERIES]
         unit = _unit(block)
-        found, near = graph.search(unit, min(graph.beam, len(exact)))
+        # A beam of width 0 is full of links for every vector.
+        found, near = graph.search(unit, min(graph.beam, len(exact))) if graph.beam else (np.zeros((len(unit), 0), np.int64),) * 2
         full = (near >= THRESHOLD - ROUNDING).all(axis=1)
         q, place = np.nonzero((near >= THRESHOLD - ROUNDING) & ~full[:, None])
         parts = [(q, found[q, place])]

@@ -28,7 +28,10 @@ def stars(u: np.ndarray, v: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]
 
 
 class Graph:
-    """A graph over unit vectors. `layers` holds neighbour numbers (-1: none), sparsest layer first."""
+    """A graph over unit vectors. `layers` holds neighbour numbers (-1: none), sparsest layer first.
+
+    `beam` is the width that finds nearly all links; 0 if none does, and vectors must be compared in full.
+    """
 
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], beam: int = FIRST_BEAM):
         self.vectors, self.layers, self.beam = vectors, layers, beam
@@ -131,7 +134,8 @@ class Graph:
 def build_graph(vectors: np.ndarray, threshold: float) -> Graph:
     """Build a graph and widen its beam until an audit finds nearly all links above `threshold`.
 
-    The audit compares 256 nodes' links with a full scan.
+    The audit compares 256 nodes' links to others with a full scan. If the widest beam misses
+    too many as well, the graph's beam is 0.
     """
     graph = Graph(vectors, [])
     order = np.random.default_rng(5).permutation(len(vectors))
@@ -140,12 +144,17 @@ def build_graph(vectors: np.ndarray, threshold: float) -> Graph:
         sizes.append(sizes[-1] // LAYER_FACTOR)
     for size in sizes[::-1]:
         graph._add_layer(order[:size])
-    audited = vectors[order[:AUDITED]]
-    true = (audited @ vectors.T >= threshold).sum(axis=1)
-    while graph.beam < WIDEST_BEAM:
-        found = (graph.search(audited, graph.beam)[1] >= threshold).sum(axis=1)
-        narrow = found >= graph.beam  # these get a full scan later
-        if found[~narrow].sum() >= AUDIT_RECALL * true[~narrow].sum():
-            break
+    nodes = order[:AUDITED, None]
+    audited = vectors[nodes[:, 0]]
+    near = audited @ vectors.T >= threshold
+    np.put_along_axis(near, nodes, False, 1)
+    true = near.sum(axis=1)
+    while graph.beam <= WIDEST_BEAM:
+        found, cosines = graph.search(audited, min(graph.beam, len(vectors)))
+        narrow = (cosines >= threshold).all(axis=1)  # these get a full scan later
+        links = ((cosines >= threshold) & (found != nodes)).sum(axis=1)
+        if links[~narrow].sum() >= AUDIT_RECALL * true[~narrow].sum():
+            return graph
         graph.beam *= 2
+    graph.beam = 0
     return graph

@@ -13,6 +13,7 @@ import pytest
 from goldrecord.llm import (
     decontamination,
     embeddings,
+    graphs,
     language,
     near_duplicates,
     packing,
@@ -253,6 +254,21 @@ def test_embedding_links_match_a_full_comparison(spark):
     assert embeddings.near_duplicate_vectors(df.where("false")).count() == 0
 
 
+def test_vectors_are_compared_in_full_where_the_graph_misses_links(monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 16))
+    vectors[1500:] = vectors[:1500] + rng.normal(size=(1500, 16)) * 0.01
+    unit = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+    def unconnected(graph, members):
+        graph.layers.append(np.full((len(graph.vectors), graphs.NEIGHBOURS), -1, np.int32))
+
+    monkeypatch.setattr(graphs.Graph, "_add_layer", unconnected)
+    graph = graphs.build_graph(unit, embeddings.THRESHOLD)
+    found = {(int(a), int(b)) for q, node in embeddings.links_in_graph(graph, vectors, vectors) for a, b in zip(q, node)}
+    assert {(i, i + 1500) for i in range(1500)} | {(i + 1500, i) for i in range(1500)} <= found
+
+
 def test_words_are_whole_in_texts_longer_than_a_block():
     from goldrecord.llm.bytewords import words_of
     text = " ".join(prose(70_000, 8))
