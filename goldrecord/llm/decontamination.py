@@ -60,11 +60,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of a document is hit if it lies in an occurrence of a window. Returns per row of `docs`:
     `doc_id`, `text`, `n_words`, `n_hit`, `item_ids` (sorted strings of the items found) and
     `contaminated`. Texts that are null or without words have no hits, and such items match
-    nothing, nor do items without an id. An item id may stand on several rows, whose windows
+    nothing. Items without an id count as hits but are not listed. An item id may stand on several rows, whose windows
     count together. Rows that repeat a document get equal results.
     """
     row = F.xxhash64("doc_id", "text")
-    items = stored(benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    items = stored(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
                    .distinct().withColumn("words", words()).where("size(words) > 0")
                    .select(F.xxhash64("item_id", "text").alias("item"), "item_id", "words",
                            F.least(F.size("words"), F.lit(SPAN)).alias("span"),

@@ -130,17 +130,18 @@ def test_near_duplicates_find_exactly_the_similar_texts(docs, empty):
 
 def test_contamination_matches_a_plain_search(spark, docs, empty):
     base = dict(odd_texts())[12].split()
-    items = [(1, " ".join(base[20:60])), (2, "WORD"), (3, None), (4, ""), (5, "漢字 don"), (6, " ".join(base[100:113])), (None, "word")]
+    items = [(1, " ".join(base[20:60])), (2, "WORD"), (3, None), (4, ""), (5, "漢字 don"), (6, " ".join(base[100:113])), (None, "word"),
+             (None, " ".join(base[200:240]))]
     benchmark = frame(spark, items, "item_id long, text string")
     found = decontamination.benchmark_overlap(docs, benchmark).toPandas().set_index("doc_id")
     for doc, text in odd_texts():
         w, hit, ids = words(text), set(), set()
         for item, passage in items:
-            p = words(passage) if item else []
+            p = words(passage)
             n = min(13, len(p))
             windows = {tuple(p[i:i + n]) for i in range(len(p) - n + 1)} if n else set()
             at = [i for i in range(len(w) - n + 1) if tuple(w[i:i + n]) in windows]
-            ids |= {str(item)} if at else set()
+            ids |= {str(item)} if at and item else set()
             hit.update(i + k for i in at for k in range(n))
         row = found.loc[doc]
         assert (row.n_words, row.n_hit, list(row.item_ids)) == (len(w), len(hit), sorted(ids))
