@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from goldrecord.llm.frames import documents, id_remainder
 
-#: The sample that the dictionaries are cut from: texts per language, characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 64, 256
+#: The sample that the dictionaries are cut from: texts per language, pieces of each, characters of a piece.
+SAMPLE_TEXTS, PIECES, PIECE_CHARS = 64, 4, 64
 #: Matches of three bytes count, as languages differ in short runs of letters.
 LEVEL, SHORTEST_MATCH = 6, 3
 BLOCK_BYTES = 2048
@@ -60,6 +60,14 @@ class LanguageModel:
         return [sum(len(c.compress(b)) for b in blocks) for c in self.compressors]
 
 
+def sample_piece(text: str = "text") -> Column:
+    """A piece from each quarter of a text, at a place that its hash gives; short texts stay whole."""
+    quarter = F.floor(F.length(text) / PIECES).cast("int")
+    parts = [F.col(text).substr((1 + i * quarter + F.pmod(F.shiftright(F.xxhash64(text), 8 * i), quarter - PIECE_CHARS + 1)).cast("int"),
+                                F.lit(PIECE_CHARS)) for i in range(PIECES)]
+    return F.when(F.length(text) <= PIECES * PIECE_CHARS, F.col(text)).otherwise(F.concat_ws(" ", *parts))
+
+
 def learn_languages(docs: DataFrame, lang: str = "lang") -> LanguageModel:
     """Cut dictionaries from at most SAMPLE_TEXTS random texts of each language in `docs`.
 
@@ -67,7 +75,7 @@ def learn_languages(docs: DataFrame, lang: str = "lang") -> LanguageModel:
     so it is the same in every run.
     """
     rows = docs.where(F.col(lang).isNotNull() & (F.length("text") > 0)) \
-        .select(F.col(lang).alias("lang"), F.substring("text", 1, SAMPLE_CHARS).alias("piece"),
+        .select(F.col(lang).alias("lang"), sample_piece().alias("piece"),
                 F.xxhash64("text").alias("rank")).distinct()
     counts = rows.groupBy("lang").count().withColumn(
         "limit", (F.lit(2.0**63) * F.least(F.lit(1.0), 4.0 * SAMPLE_TEXTS / F.col("count")) * 2 - 2.0**63))

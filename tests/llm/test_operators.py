@@ -204,6 +204,14 @@ def test_languages_of_held_out_texts_are_recognised(spark, docs, empty):
     assert language.identify_language(empty, model).count() == 0
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    header = " ".join(prose(100, 60))
+    own = {"aa": "thoing shrow owtho", "bb": "euxoi queoi oieux"}
+    texts = [(i, f"{header} {f'{w} ' * 100}", x) for i in range(10) for x, w in own.items()]
+    model = language.learn_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    assert all(w.encode() in model.raw[x] for x, w in own.items())
+
+
 def test_quality_keeps_good_texts_and_drops_bad_ones(spark, docs, empty):
     good = [(i, " ".join(prose(100, i))) for i in range(300)]
     # Made-up junk: the same words with signs after each.
