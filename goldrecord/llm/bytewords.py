@@ -68,14 +68,14 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def words_of(column: pa.Array, classes: np.ndarray = ALPHANUMERIC) -> Words:
+def words_of(column: pa.Array, classes: np.ndarray = ALPHANUMERIC, lower: bool = True) -> Words:
     """All words of the texts of `column`, in order.
 
     `classes` gives each byte a class. Class 0 separates words; a word also ends
-    between classes whose exclusive or is 3.
+    between classes whose exclusive or is 3. Without `lower`, capitals count as they are.
     """
     data, offsets = utf8(column)
-    data = LOWER[data]
+    data = LOWER[data] if lower else data
     kinds = classes[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
