@@ -188,6 +188,11 @@ def test_passages_of_51_words_are_found_with_their_true_ends(spark):
     assert spans(spark, firsts[0], prose(30, 300) + edited + prose(30, 500)) == [(1, 30, 90, 0)]
 
 
+def test_texts_that_share_fewer_words_repeat_no_passage(spark):
+    shared = prose(45, 700)
+    assert not spans(spark, *(prose(12, 10_000 + i) + shared + prose(12, 50_000 + i) for i in range(5_000)))
+
+
 def test_languages_of_held_out_texts_are_recognised(spark, docs, empty):
     syllables = {"aa": ["tho", "ing", "shr", "ow"], "bb": ["eux", "oi", "que", "ç"], "cc": ["sch", "ung", "keit", "ä"]}
     rng = random.Random(9)
