@@ -33,7 +33,7 @@ from goldrecord.operators.merge import (
 from goldrecord.operators.normalise import align_master
 from goldrecord.plans.common import DATE_COLUMN, LOADED_COLUMN, Tables, master_output, steps_of
 from goldrecord.session import work_folder
-from goldrecord.sources.snapshots import SnapshotStore
+from goldrecord.sources.snapshots import CURRENT, SnapshotStore
 from goldrecord.spec import Contract
 
 log = logging.getLogger(__name__)
@@ -335,7 +335,7 @@ def change_feed(store: SnapshotStore, contract: Contract) -> DataFrame:
         spans = spark.read.parquet(path)
         versions = spark.createDataFrame(
             [(int(d), v, d) for v, d in commits], "__from long, version int, as_of string")
-        cols = [c for c in spans.columns if c not in ("_id", "__from", "__until")]
+        cols = [c for c in spans.columns if c not in ("_id", "__from", "__until", CURRENT)]
         marked = changes_from_previous(spans, cols, order="__from").select(
             "_id", contract.master.key, "__from",
             # No earlier state of the document in this folder: it was inserted.

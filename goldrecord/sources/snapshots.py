@@ -17,6 +17,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_DIR = "_log"
+#: Partition column of row versions: 1 if the row is still valid after the last date written with it.
+CURRENT = "__current"
 
 
 class SnapshotStore:
@@ -70,17 +72,22 @@ class SnapshotStore:
         rel = self.metadata(version).get("path")
         return f"{self.root}/{rel}" if rel else self.version_path(version)
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The committed version (default: newest), or None when the store is empty."""
+    def read(self, version: int | None = None, table: str | None = None) -> DataFrame | None:
+        """The committed version (default: newest), or None when the store is empty.
+
+        `table` names one of several tables that were committed together.
+        """
         version = self.latest() if version is None else version
         if version is None:
             return None
         meta = self.metadata(version)
-        df = self.spark.read.parquet(self.path_of(version))
+        df = self.spark.read.parquet("/".join([self.path_of(version), *([table] if table else [])]))
         if meta.get("spans"):
             d = int(meta["as_of"])
-            df = df.where("(__from IS NULL OR __from <= {0}) AND (__until IS NULL OR __until > {0})"
-                          .format(d)).drop("__from", "__until")
+            # After the last date of a batch its open rows are valid, and no others: one partition.
+            df = df.where(f"{CURRENT} = 1" if meta.get("last") else
+                          f"(__from IS NULL OR __from <= {d}) AND (__until IS NULL OR __until > {d})")
+            df = df.drop("__from", "__until", CURRENT)
         return df
 
     def span_batches(self) -> dict[str, list[tuple[int, str]]]:
@@ -113,6 +120,14 @@ class SnapshotStore:
         self.commit(version, **meta)
         return version
 
+    def publish_tables(self, tables: dict[str, DataFrame], **meta) -> int:
+        """Write several tables as the next version and make all of them visible in one commit."""
+        version = self._next_number()
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.version_path(version)}/{name}")
+        self.commit(version, tables=sorted(tables), **meta)
+        return version
+
     def publish_spans(self, df: DataFrame, dates: list[int], **meta) -> list[int]:
         """Write row versions with validity ranges once; commit one snapshot per date.
 
@@ -120,13 +135,16 @@ class SnapshotStore:
         date) and `__until` (NULL: still valid). The snapshot of date d is the
         rows with __from <= d < __until. All files are written before the first
         commit, so a stopped job commits nothing, and no row is copied per date.
+        Rows that are valid after the last date lie in a partition of their own,
+        so reading the newest snapshot skips all closed ones.
         """
         first = self._next_number()
         folder = f"batch={first:06d}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        df.withColumn(CURRENT, df["__until"].isNull().cast("int")).write.mode("errorifexists") \
+            .partitionBy(CURRENT).parquet(f"{self.root}/{folder}")
         versions = []
         for i, d in enumerate(dates):
-            self.commit(first + i, path=folder, as_of=str(d), spans=True, **meta)
+            self.commit(first + i, path=folder, as_of=str(d), spans=True, last=d == dates[-1], **meta)
             versions.append(first + i)
         return versions
 

@@ -74,3 +74,38 @@ def normalised_row(contract, feed, values):
             m = pat.match(v)
             row[f"deslinkvideoId{i:03d}"] = m.group(1) if m else v
     return row
+
+
+def file_batches(tables, canonical=None):
+    """{(feed, date): one normalised row per key} of every dated file, and when each file landed.
+
+    Of rows with one key the greatest tuple of read columns stays. `canonical` rewrites keys first.
+    """
+    batches, landed = {}, {}
+    for feed in tables.contract.order:
+        spec = tables.contract.feed(feed)
+        for r in tables.feed(feed).collect():
+            values = r.asDict()
+            if canonical:
+                values[spec.key] = canonical(values[spec.key])
+            row, name = normalised_row(tables.contract, feed, values), (feed, values["feed_date"])
+            rows = batches.setdefault(name, {})
+            best = rows.get(row[spec.key], row)
+            rows[row[spec.key]] = max(best, row, key=lambda x: tuple(x[c] for c in spec.read))
+            landed[name] = min(landed.get(name, values["loaded_at"]), values["loaded_at"])
+    return {name: list(rows.values()) for name, rows in batches.items()}, landed
+
+
+def replay(docs, batches, contract, order=None, seen=None):
+    """The documents after all files, by date and feed unless `order` lists the files; `seen(file, document)` is told each state."""
+    key = contract.master.key
+    extras = [c for c in docs[0] if c != "_id" and c not in contract.master.columns] if docs else []
+    by_key = {}
+    for d in docs:
+        by_key.setdefault(d[key], []).append(dict(d))
+    for feed, date in order or sorted(batches, key=lambda x: (x[1], contract.order.index(x[0]))):
+        for row in batches[feed, date]:
+            by_key[row[key]] = apply_step(by_key.get(row[key], []), feed, [row], contract, extras)
+            for d in by_key[row[key]] if seen else ():
+                seen((feed, date), d)
+    return [d for own in by_key.values() for d in own]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from goldrecord.plans.common import Tables
 from goldrecord.plans.history import HistoryReplay, rebuild_master
 from goldrecord.sources.snapshots import SnapshotStore
+from tests.conftest import data_dir
 from tests.fold import apply_step, normalised_row
 
 
@@ -146,3 +147,26 @@ def test_a_stop_inside_a_chunk_resumes_from_the_last_committed_date(spark, folde
     closed = rebuild_master(t.master(), tables, t.contract)
     cols = closed.columns
     assert _rows(done.read(), cols) == _rows(closed, cols)
+
+
+def test_reading_the_newest_master_skips_closed_states(spark, folder, contract, scratch):
+    t = Tables(spark, folder)
+    store = SnapshotStore(spark, scratch + "/layout")
+    HistoryReplay(spark, contract, {f: t.feed(f) for f in contract.order}, store).run(t.master(), stop_after=5)
+    plan = store.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(__current" in plan and "PushedFilters: []" in plan
+    assert store.read().columns == store.read(store.versions()[0]).columns
+
+
+def test_new_dates_and_a_late_file_are_taken_up_by_the_next_run(spark, contract, scratch):
+    t = Tables(spark, data_dir("odd"))
+    feeds = {f: t.feed(f) for f in contract.order}
+    dates = sorted(r[0] for r in feeds["erp"].select("feed_date").distinct().collect())[:6]
+    store = SnapshotStore(spark, scratch + "/growing")
+    # First without the third date's file and the last two dates, then with all of them.
+    for held in ([*dates[:2], dates[3]], dates):
+        some = {f: df.where(F.col("feed_date").isin(held)) for f, df in feeds.items()}
+        HistoryReplay(spark, contract, some, store, dates_per_job=3).run(t.master())
+    want = rebuild_master(t.master(), some, contract)
+    got = store.read().select(*want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
