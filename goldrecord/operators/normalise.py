@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from goldrecord.functions import sql
-from goldrecord.products import derivation
+from goldrecord.products import DERIVATIONS, derivation
 from goldrecord.spec import FeedSpec, MasterSpec
 
 
@@ -51,10 +51,14 @@ def null_to_empty(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 
 def format_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Contract projection plus the feed's derived columns, NULLs kept in read columns."""
+    """Contract projection plus the feed's derived columns, NULLs kept in read columns.
+
+    Derived columns come in the order in which the feed's derivations are listed.
+    """
     check_contract(df, spec)
-    derived = [sql.alias(derivation(spec.name, c), c) for c in spec.derived
-               if c not in spec.read]
+    listed = list(DERIVATIONS.get(spec.name, ()))
+    derived = [sql.alias(derivation(spec.name, c), c) for c in sorted(
+        spec.derived, key=lambda c: listed.index(c) if c in listed else len(listed)) if c not in spec.read]
     return df.selectExpr(*[sql.ident(c) for c in spec.read], *derived)
 
 
