@@ -2,6 +2,7 @@
 
     python -m goldrecord daily  --tables DIR --store DIR --feed erp|catalog|web|all --date yyyyMMdd
                                 [--files DIR]
+    python -m goldrecord deliveries --files DIR --tables DIR --store DIR
     python -m goldrecord replay --tables DIR --store DIR [--dates-per-job N]
     python -m goldrecord report NAME --tables DIR --out DIR
 
@@ -25,14 +26,17 @@ from goldrecord.plans import (
     daily,
     formats,
     history,
+    measures,
     quality,
+    rebuilds,
     reconciliation,
     storage,
 )
 from goldrecord.plans.common import Tables
+from goldrecord.plans.deliveries import apply_deliveries
 from goldrecord.sources.snapshots import SnapshotStore
 
-REPORT_MODULES = (formats, daily, history, storage, quality, analytics, reconciliation)
+REPORT_MODULES = (formats, daily, history, storage, quality, analytics, reconciliation, rebuilds, measures)
 
 
 def _report(name: str):
@@ -52,6 +56,10 @@ def main(argv: list[str] | None = None) -> int:
     d.add_argument("--feed", required=True)
     d.add_argument("--date", required=True)
     d.add_argument("--files", help="folder of delivered CSV files")
+    v = sub.add_parser("deliveries", help="apply every delivered CSV file of a folder and publish once")
+    v.add_argument("--files", required=True)
+    v.add_argument("--tables", required=True)
+    v.add_argument("--store", required=True)
     r = sub.add_parser("replay", help="replay every dated file, one snapshot per date")
     r.add_argument("--tables", required=True)
     r.add_argument("--store", required=True)
@@ -72,6 +80,9 @@ def main(argv: list[str] | None = None) -> int:
             else {f: t.feed(f) for f in feeds}
         report = daily.run_date(spark, store, t.contract, tables, args.date, feeds, initial=t.master())
         print(f"applied {report.applied}, missing {report.missing}, version {report.version}")
+    elif args.command == "deliveries":
+        for report in apply_deliveries(spark, args.files, SnapshotStore(spark, args.store), t.contract, t.master()):
+            print(f"{report.date}: applied {report.applied}, missing {report.missing}, version {report.version}")
     elif args.command == "replay":
         store = SnapshotStore(spark, args.store)
         replay = history.HistoryReplay(spark, t.contract, {f: t.feed(f) for f in t.contract.order},

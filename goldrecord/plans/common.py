@@ -83,3 +83,10 @@ def master_output(df: DataFrame, contract: Contract) -> DataFrame:
 def raw_columns(df: DataFrame) -> list[str]:
     """A feed table's file columns: all but the date and landing time."""
     return [c for c in df.columns if c not in (DATE_COLUMN, LOADED_COLUMN)]
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

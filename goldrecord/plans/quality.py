@@ -22,7 +22,14 @@ from goldrecord.functions.text import (
     names_video_host,
     strip_white_space,
 )
-from goldrecord.plans.common import DATE_COLUMN, LOADED_COLUMN, Tables, batch_of, raw_columns
+from goldrecord.plans.common import (
+    DATE_COLUMN,
+    LOADED_COLUMN,
+    Tables,
+    batch_of,
+    raw_columns,
+    union_all,
+)
 from goldrecord.plans.formats import video_links
 from goldrecord.products import FEED_TABLES, MASTER_TABLE, WAREHOUSE_TABLES
 from goldrecord.session import work_folder
@@ -34,13 +41,6 @@ def _feeds(t: Tables):
     return [(f, t.feed(f)) for f in t.contract.order]
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def feed_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per dated file: rows, distinct codes, blank codes, repeated codes and repeated lines."""
     t = Tables(spark, folder)

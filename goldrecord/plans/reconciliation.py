@@ -5,7 +5,7 @@ validation sets aside and why, and what applying the file in the history
 replay did to the master (keys in the batch, products created, documents
 updated). Operations teams read it to see at a glance whether a file that
 was mostly quarantined still changed many documents, or whether a large file
-changed nothing.
+changed nothing. A second report compares the warehouse table with the master.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldrecord.plans.common import DATE_COLUMN, LOADED_COLUMN, Tables
+from goldrecord.functions import sql
+from goldrecord.plans.common import DATE_COLUMN, LOADED_COLUMN, Tables, union_all
 from goldrecord.plans.history import replay_insert_counts
-from goldrecord.plans.quality import present_width_hints, quarantine_reasons, union_all
+from goldrecord.plans.quality import present_width_hints, quarantine_reasons
+from goldrecord.products import WAREHOUSE_TABLES
 
 
 def file_validation_counts(t: Tables) -> DataFrame:
@@ -54,3 +56,20 @@ def feed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("batch_keys", F.lit(0)).alias("batch_keys"),
         F.coalesce("inserted", F.lit(0)).alias("keys_inserted"),
         F.coalesce("updated", F.lit(0)).alias("documents_updated"))
+
+
+def warehouse_master_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """ERP attributes on which a warehouse row and a master document of the same code disagree; NULL equals ''."""
+    t = Tables(spark, folder)
+    key = t.contract.master.key
+    cols = [c for c in t.contract.feed("erp").read if c != key]
+
+    def packed(df: DataFrame, name: str, extra: str = "") -> DataFrame:
+        body = ", ".join(f"{sql.lit(c)}, {sql.text(sql.ident(c)) if c in df.columns else sql.lit('')}" for c in cols)
+        return df.selectExpr(key, *([extra] if extra else []), f"named_struct({body}) AS {name}")
+
+    pairs = packed(t.table(WAREHOUSE_TABLES["erp"]), "warehouse").join(packed(t.master(), "master", "_id"), key)
+    cells = ", ".join(
+        f"CASE WHEN {sql.field('warehouse', c)} <> {sql.field('master', c)} THEN named_struct('column_name', {sql.lit(c)}, "
+        f"'warehouse_value', {sql.field('warehouse', c)}, 'master_value', {sql.field('master', c)}) END" for c in cols)
+    return pairs.selectExpr(key, "_id", f"inline(filter(array({cells}), x -> x IS NOT NULL))")
