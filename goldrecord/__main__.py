@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from goldrecord.plans import (
     analytics,
+    assortment,
     daily,
     formats,
     history,
@@ -36,7 +37,8 @@ from goldrecord.plans.common import Tables
 from goldrecord.plans.deliveries import apply_deliveries
 from goldrecord.sources.snapshots import SnapshotStore
 
-REPORT_MODULES = (formats, daily, history, storage, quality, analytics, reconciliation, rebuilds, measures)
+REPORT_MODULES = (formats, daily, history, storage, quality, analytics, reconciliation, rebuilds, measures,
+                  assortment)
 
 
 def _report(name: str):

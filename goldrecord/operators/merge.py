@@ -194,7 +194,7 @@ def step_summaries(steps: DataFrame, contract: Contract, by: Sequence[str] = ())
 
 
 def apply_steps(master: DataFrame, rows: Mapping[str, DataFrame], contract: Contract,
-                provenance: Sequence[str] = (), id_column: str = "_id") -> DataFrame:
+                provenance: Sequence[str] = (), id_column: str = "_id", before: bool = False) -> DataFrame:
     """The master after applying every step of the given raw feed rows, in position order.
 
     rows[feed] carries `__order`, constant within each file. See `apply_summary`.
@@ -202,19 +202,20 @@ def apply_steps(master: DataFrame, rows: Mapping[str, DataFrame], contract: Cont
     if not rows:
         return master
     steps = feed_steps(rows, contract)
-    return apply_summary(master, step_summaries(steps, contract), contract, provenance, id_column)
+    return apply_summary(master, step_summaries(steps, contract), contract, provenance, id_column, before=before)
 
 
 def apply_summary(master: DataFrame, summary: DataFrame, contract: Contract,
                   provenance: Sequence[str] = (), id_column: str = "_id",
-                  carry: Sequence[str] = ()) -> DataFrame:
+                  carry: Sequence[str] = (), before: bool = False) -> DataFrame:
     """The master after the steps summarised per key in `summary`.
 
     Output: `_id`, the master columns in order, then the master table's other
     columns. With `provenance`, for each listed column one more column
     `__wpos__<c>` gives the position of the last step that wrote it (NULL if
     none), and `__inserted` tells whether the document was inserted. `carry`
-    names summary columns passed through to the output.
+    names summary columns passed through to the output. With `before`, a struct
+    `__before` holds the stored values of each document, NULL for inserted ones.
     """
     feeds = [c[: -len("__n")] for c in summary.columns if c.endswith("__n")]
     plans = _plans(contract, feeds)
@@ -306,6 +307,9 @@ def apply_summary(master: DataFrame, summary: DataFrame, contract: Contract,
         out += [sql.alias(wpos[c], f"__wpos__{c}") for c in provenance]
         out.append(sql.alias(inserted, "__inserted"))
     out += [sql.ident(c) for c in carry]
+    if before:
+        body = ", ".join(f"{sql.lit(c)}, {stored(c)}" for c in [*ms.columns, *extras])
+        out.append(f"CASE WHEN NOT {inserted} THEN named_struct({body}) END AS __before")
     return j.selectExpr(*out)
 
 

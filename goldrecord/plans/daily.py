@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldrecord.functions import sql
 from goldrecord.functions.fields import pack_fields
 from goldrecord.operators.merge import apply_steps, matched_records, new_records, survivorship
 from goldrecord.operators.normalise import align_master
@@ -268,48 +269,36 @@ def matched_records_job(spark: SparkSession, folder: str, feed: str = "web",
                         as_map("old", old_names).alias("old"))
 
 
+def _compared(t: Tables, date: str, feeds: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The master after the feeds' files of one date, each document beside its stored values; and the compared columns."""
+    master = align_master(t.master(), t.contract.master)
+    after = apply_steps(master, {f: steps_of(rows_of_date(t.feed(f), date)) for f in feeds}, t.contract, before=True)
+    return after, [c for c in master.columns if c != "_id"]
+
+
+def _differs(c: str) -> str:
+    return f"{sql.text(sql.ident(c))} <> {sql.text(sql.field('__before', c))}"
+
+
 def snapshot_diff(spark: SparkSession, folder: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Each document classified as inserted, updated or unchanged by one date's consolidation."""
     t = Tables(spark, folder)
-    before = align_master(t.master(), t.contract.master)
-    after, _ = next_master(spark, t.contract, before, {f: t.feed(f) for f in t.contract.order},
-                           date)
-    if after is None:
-        after = before
-    cols = [c for c in before.columns if c != "_id"]
-    a = after.alias("a")
-    b = before.alias("b")
-    j = a.join(b, F.col("a._id") == F.col("b._id"), "full")
-    diffs = sum((F.when(F.coalesce(F.col(f"a.`{c}`"), F.lit("")) !=
-                        F.coalesce(F.col(f"b.`{c}`"), F.lit("")), 1).otherwise(0)
-                 for c in cols), F.lit(0))
-    only_after = F.col("b._id").isNull()
-    return j.select(
-        F.coalesce(F.col("a._id"), F.col("b._id")).alias("_id"),
-        F.col(f"a.{t.contract.master.key}").alias(t.contract.master.key),
-        F.when(only_after, "inserted").when(diffs > 0, "updated").otherwise("unchanged")
-        .alias("change"),
-        F.when(only_after, 0).otherwise(diffs).cast("int").alias("changed_columns"))
+    after, cols = _compared(t, date, t.contract.order)
+    diffs = " + ".join(f"CAST({_differs(c)} AS INT)" for c in cols)
+    return after.selectExpr(
+        "_id", t.contract.master.key, "__before IS NULL AS added",
+        f"CASE WHEN __before IS NULL THEN 0 ELSE {diffs} END AS changed_columns").selectExpr(
+        "_id", t.contract.master.key,
+        "CASE WHEN added THEN 'inserted' WHEN changed_columns > 0 THEN 'updated' ELSE 'unchanged' END AS change", "changed_columns")
 
 
 def column_change_audit(spark: SparkSession, folder: str, feed: str = "erp",
                         date: str = DEFAULT_DATE) -> DataFrame:
     """Every document column one feed run changed, with old and new values."""
     t = Tables(spark, folder)
-    key = t.contract.master.key
-    before = align_master(t.master(), t.contract.master)
-    after, _ = next_master(spark, t.contract, before, {feed: t.feed(feed)}, date, [feed])
-    if after is None:
-        after = before
-    cols = [c for c in before.columns if c != "_id"]
-    b = before.alias("b")
-    a = after.alias("a")
-    j = b.join(a, F.col("b._id") == F.col("a._id"), "inner")
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.coalesce(F.col(f"b.`{c}`"), F.lit("")).alias("old_value"),
-                 F.coalesce(F.col(f"a.`{c}`"), F.lit("")).alias("new_value"))
-        for c in cols]))
-    return (j.select(F.col("b._id").alias("_id"), F.col(f"b.{key}").alias(key), cells.alias("x"))
-            .where(F.col("x.old_value") != F.col("x.new_value"))
-            .select("_id", key, "x.column_name", "x.old_value", "x.new_value"))
+    after, cols = _compared(t, date, [feed])
+    cells = ", ".join(
+        f"CASE WHEN {_differs(c)} THEN named_struct('column_name', {sql.lit(c)}, 'old_value', {sql.text(sql.field('__before', c))}, "
+        f"'new_value', {sql.text(sql.ident(c))}) END" for c in cols)
+    return after.where("__before IS NOT NULL").selectExpr(
+        "_id", t.contract.master.key, f"inline(filter(array({cells}), x -> x IS NOT NULL))")

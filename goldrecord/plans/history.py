@@ -31,7 +31,14 @@ from goldrecord.operators.merge import (
     step_summaries,
 )
 from goldrecord.operators.normalise import align_master
-from goldrecord.plans.common import DATE_COLUMN, LOADED_COLUMN, Tables, master_output, steps_of
+from goldrecord.plans.common import (
+    DATE_COLUMN,
+    LOADED_COLUMN,
+    Tables,
+    master_output,
+    steps_of,
+    union_all,
+)
 from goldrecord.session import work_folder
 from goldrecord.sources.snapshots import CURRENT, SnapshotStore
 from goldrecord.spec import Contract
@@ -253,10 +260,9 @@ def replay_insert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and date of the replay: products created, documents updated, batch keys."""
     t = Tables(spark, folder)
     key = t.contract.master.key
-    by_date = feed_steps(_rows({f: t.feed(f) for f in t.contract.order}), t.contract)
-    steps = by_date.select("__key", F.explode(F.filter(F.array(*[
-        F.when(F.col(f"{f}__row").isNotNull(), F.expr(step_position_sql(t.contract, f)))
-        for f in t.contract.order]), lambda p: p.isNotNull())).alias("__pos"))
+    # Keys are counted per file, so only key and date are read.
+    steps = union_all([steps_of(t.feed(f)).selectExpr(
+        f"coalesce({sql.ident(key)}, '') AS __key", f"{step_position_sql(t.contract, f)} AS __pos") for f in t.contract.order]).distinct()
     stored = t.master().groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__docs"))
     first = steps.groupBy("__key").agg(F.min("__pos").alias("__first"))
     j = steps.join(first, "__key").join(stored, "__key", "left")

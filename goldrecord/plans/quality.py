@@ -46,19 +46,15 @@ def feed_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     parts = []
     for f, df in _feeds(t):
-        per_key = df.groupBy(DATE_COLUMN, "codsap").agg(F.count(F.lit(1)).alias("n"))
-        keys = per_key.groupBy(DATE_COLUMN).agg(
+        # Equal lines are counted once; codes and dates are rolled up from these counts.
+        lines = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        per_key = lines.groupBy(DATE_COLUMN, "codsap").agg(F.sum("__n").alias("n"), F.count(F.lit(1)).alias("lines"))
+        parts.append(per_key.groupBy(DATE_COLUMN).agg(
             F.sum("n").alias("rows"),
             F.count("codsap").alias("distinct_keys"),
-            F.sum(F.when(F.coalesce("codsap", F.lit("")) == "", F.col("n")).otherwise(0))
-            .alias("blank_keys"),
-            F.count(F.when(F.col("codsap").isNotNull() & (F.col("n") >= 2), 1))
-            .alias("repeated_keys"))
-        lines = df.distinct().groupBy(DATE_COLUMN).agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(keys.join(lines, DATE_COLUMN).select(
-            F.lit(f).alias("feed"), DATE_COLUMN, "rows", "distinct_keys",
-            F.col("blank_keys").cast("long").alias("blank_keys"), "repeated_keys",
-            (F.col("rows") - F.col("distinct_rows")).alias("duplicate_lines")))
+            F.sum(F.when(F.coalesce("codsap", F.lit("")) == "", F.col("n")).otherwise(0)).cast("long").alias("blank_keys"),
+            F.count(F.when(F.col("codsap").isNotNull() & (F.col("n") >= 2), 1)).alias("repeated_keys"),
+            (F.sum("n") - F.sum("lines")).alias("duplicate_lines")).select(F.lit(f).alias("feed"), "*"))
     return union_all(parts)
 
 
