@@ -1,13 +1,17 @@
 """Language-model scores of texts from a hashed maximum-entropy model.
 
-A word's probability has two factors: that of its class, given the classes of the words
-before it, and that of the word within its class, by its count in the training texts. The
-class factor is a softmax over hashed features: the last one, two and three classes
+A word's probability starts from two factors: that of its class, given the classes of the
+words before it, and that of the word within its class, by its count in the training texts.
+The class factor is a softmax over hashed features: the last one, two and three classes
 (n-grams) and pairs with a gap (skip features). Its weights are fitted by gradient steps;
 each step sums the gradients of all partitions of the counted contexts.
 
-Counts of words are exact and cover all training texts. The most frequent words, a fixed
-number, go to every task. Other words are looked up by a join.
+This is the prior of what follows each single word. Every pair of words counted in the
+training texts adds a hashed feature, whose weight ln(1 + n / prior) is the best one under
+that prior, so that word sequences are learned and probabilities still sum to 1.
+
+Counts cover all training texts. The most frequent words and pairs, a fixed number, go to
+every task. The others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from goldrecord.llm.bytewords import NON_SPACE, Words, mix, slices, words_of
 from goldrecord.llm.frames import documents, id_remainder, stored
+from goldrecord.llm.successors import START, STRENGTHS, bucket_bits, count_pairs, frequent_pairs, pair_gains, pair_keys, table_keys
 
 #: Word classes; class 0 is the end of a text.
 CLASSES = 32
@@ -55,6 +60,22 @@ def class_steps(words: Words, rows: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return context, kinds, row
 
 
+def text_pairs(words: Words, kind: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each word and text's end together with the word before it, and its member.
+
+    `kind` is from `class_steps`, `frequent` has the sorted hashes of the frequent words. These
+    are members of their own; the other words of a class are one member together.
+    """
+    ends = kind == 0
+    hashes = np.full(len(kind), START)
+    hashes[~ends] = words.hash
+    member = kind.copy()
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, words.hash), len(frequent) - 1)
+        member[~ends] = np.where(frequent[at] == words.hash, at + CLASSES, kind[~ends])
+    return pair_keys(np.concatenate([[START], hashes[:-1]]), member), member
+
+
 def count_training(docs: DataFrame) -> DataFrame:
     """`kind`, `key` and `n`: words by hash (kind: their class) and steps of classes (kind -1)."""
     def merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
@@ -139,6 +160,13 @@ def fit_weights(steps: DataFrame) -> np.ndarray:
     return weights
 
 
+def _slices_of(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of `values` from each cut to the next."""
+    width = values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+        None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every text of `docs` with a model learned from `training`.
 
@@ -155,8 +183,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens, distinct = (sum(x[i] for x in totals.values()) for i in (0, 1))
     ends = totals.get(0, (0, 0))[0]
     weights = fit_weights(stored(counts.where("kind = -1").select("key", "n").repartition(8, "key"), "class-steps"))
-    of_class = np.log10([totals.get(c, (0, 0))[0] + 0.5 * (totals.get(c, (0, 0))[1] + 1) for c in range(CLASSES)])
-    step_score = (class_log_probabilities(weights, np.arange(CONTEXTS)) / np.log(10) - of_class).astype(np.float32)
+    of_class = np.log([totals.get(c, (0, 0))[0] + 0.5 * (totals.get(c, (0, 0))[1] + 1) for c in range(CLASSES)])
+    step_score = (class_log_probabilities(weights, np.arange(CONTEXTS)) - of_class).astype(np.float32)
 
     # Eighths of a power of two tell how many words have at least a given count.
     level = F.floor(F.log2("n") * 8)
@@ -166,10 +194,23 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         if held > FREQUENT_WORDS:
             break
         floor = row.n
-    frequent = words.where((F.col("n") >= floor) & (F.col("kind") > 0) if floor else F.lit(False)).select("key", "n").toPandas()
+    frequent = words.where((F.col("n") >= floor) & (F.col("kind") > 0) if floor else F.lit(False)).toPandas()
     keys = frequent.key.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    keys, logs = keys[order], np.log10(frequent.n.to_numpy(float)[order] + 0.5)
+    keys, n, kinds = keys[order], frequent.n.to_numpy(float)[order] + 0.5, frequent.kind.to_numpy(int)[order]
+    # Each class's rare words are one member; it also holds the class's unknown words.
+    mass = np.concatenate([np.maximum(np.exp(of_class) - np.bincount(kinds, n, CLASSES), 0.5), n])
+    bits, member_logs = bucket_bits(tokens), np.log(mass).astype(np.float32)
+
+    def pairs_in(texts: pa.Array) -> np.ndarray:
+        found = words_of(texts, NON_SPACE)
+        return text_pairs(found, class_steps(found, len(texts))[1], keys)[0]
+
+    pairs = stored(count_pairs(training, pairs_in, mass / mass.sum(), bits), "word-pairs")
+    fit = np.array([f or 0.0 for f in pairs.select(*(F.sum(F.col("fit")[i]) for i in range(len(STRENGTHS)))).first()])
+    before = words.where("kind > 0").select(*(F.sum(F.col("n") * F.log(F.col("n") - 1 + float(x))) for x in STRENGTHS)).first()
+    strength = float(STRENGTHS[np.argmax(fit - [b or 0.0 for b in before] - ends * np.log(max(0, ends - 1) + STRENGTHS))])
+    top, top_n = frequent_pairs(pairs)
 
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     docs = docs.drop(*added)
@@ -180,30 +221,47 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 found = words_of(part.column(part.schema.get_field_index("text")), NON_SPACE)
                 context, kind, row = class_steps(found, part.num_rows)
-                model = np.bincount(row, step_score[context, kind], part.num_rows)
-                at = np.minimum(np.searchsorted(keys, found.hash), max(0, len(keys) - 1))
-                known = keys[at] == found.hash if len(keys) else np.zeros(len(found.hash), bool)
-                log = np.bincount(found.row[known], logs[at[known]] if len(keys) else None, part.num_rows) + np.log10(ends + 0.5)
-                rare = found.hash[~known].view(np.int64)
-                bounds = np.searchsorted(found.row[~known], np.arange(part.num_rows + 1)).astype(np.int32)
+                pair, member = text_pairs(found, kind, keys)
+                steps = step_score[context, kind]
+                prior = steps + member_logs[member] + np.log(strength)
+                model = np.bincount(row, steps, part.num_rows) - np.log1p(ends / strength)
+                # Rare words are looked up later, and so are pairs that are not among the frequent ones.
+                often = member >= CLASSES
+                own = n[member[often] - CLASSES]
+                log = np.bincount(row[often], np.log10(own), part.num_rows) + np.log10(ends + 0.5)
+                model -= np.bincount(row[often], np.log1p((own - 0.5) / strength), part.num_rows)
+                short = table_keys(pair, bits)
+                at = np.minimum(np.searchsorted(top, short), max(0, len(top) - 1))
+                held = top[at] == short if len(top) else np.zeros(len(pair), bool)
+                if held.any():
+                    model += np.bincount(row[held], np.log1p(top_n[at[held]] * np.exp(-prior[held])), part.num_rows)
+                rows = np.arange(part.num_rows + 1)
+                rare = member[kind > 0] < CLASSES
+                bounds = np.searchsorted(found.row[rare], rows).astype(np.int32)
+                cuts = np.searchsorted(row[~held], rows).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(n) for n in names), pa.array(np.bincount(row, minlength=part.num_rows)),
-                     pa.array(np.bincount(found.row[known], minlength=part.num_rows) + (ends > 0)), pa.array(log), pa.array(model),
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(rare))],
-                    [*names, "n_tokens", "__known", "__log", "__model", "__rare"])
+                    [*(part.column(c) for c in names), pa.array(np.bincount(row, minlength=part.num_rows)),
+                     pa.array(np.bincount(row[often], minlength=part.num_rows) + (ends > 0)), pa.array(log), pa.array(model),
+                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.hash[rare].view(np.int64))),
+                     _slices_of(pair[~held], cuts), _slices_of(prior[~held].astype(np.float16), cuts)],
+                    [*names, "n_tokens", "__known", "__log", "__model", "__rare", "__pairs", "__priors"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text"),
-                        "n_tokens bigint, __known bigint, __log double, __model double, __rare array<bigint>"])
+                        "n_tokens bigint, __known bigint, __log double, __model double, __rare array<bigint>, "
+                        "__pairs binary, __priors binary"])
     local = stored(docs.mapInArrow(run, schema).withColumn("__row", F.monotonically_increasing_id()), "scores")
     looked_up = local.select("__row", F.explode("__rare").alias("key")) \
         .join(words.where("kind > 0").select("key", "n"), "key", "left") \
-        .groupBy("__row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("__more"), F.count("n").alias("__more_known"))
+        .groupBy("__row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("__more"), F.count("n").alias("__more_known"),
+                              F.sum(F.log1p(F.coalesce("n", F.lit(0)) / strength)).alias("__contexts"))
+    gains = stored(pair_gains(local, pairs, bits), "pair-gains")
     log = F.col("__log") + F.coalesce("__more", F.lit(0.0))
-    return local.drop("__rare").join(looked_up, "__row", "left").select(
+    model = F.col("__model") + F.coalesce("__gain", F.lit(0.0)) - F.coalesce("__contexts", F.lit(0.0))
+    return local.drop("__rare", "__pairs", "__priors").join(looked_up, "__row", "left").join(gains, "__row", "left").select(
         *names, "n_tokens", (F.col("__known") + F.coalesce("__more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (log - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))).alias("base_score"),
-        (log + F.col("__model")).alias("score"))
+        (log + model / float(np.log(10))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

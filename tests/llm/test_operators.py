@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -251,6 +252,38 @@ def test_scores_use_exact_counts_and_beat_them_on_held_out_texts(spark, docs, em
     assert scoring.score_texts(docs, empty).where("n_known > 0").count() == 0
 
 
+def test_scores_know_which_words_follow_each_other(spark):
+    rng = random.Random(6)
+    # Made-up text in which nine of ten words have a fixed successor.
+    names = [f"w{i}" for i in range(500)]
+    follows = dict(zip(names, rng.sample(names, 500), strict=True))
+
+    def text() -> list[str]:
+        out = [rng.choice(names)]
+        while len(out) < 100:
+            out.append(follows[out[-1]] if rng.random() < 0.9 else rng.choice(names))
+        return out
+
+    texts = [text() for _ in range(450)]
+    held_out = texts[400:]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(1000 + i, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(held_out)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = scoring.score_texts(df.where("doc_id >= 400"), df.where("doc_id < 400")).toPandas().set_index("doc_id").sort_index()
+    best = sum(math.log10(0.9 + 0.1 / 500 if follows[a] == b else 0.1 / 500) for t in held_out for a, b in zip(t, t[1:])) \
+        - len(held_out) * math.log10(500)
+    straight, shuffled = found.score[:50], found.score[50:]
+    assert best * 1.5 < straight.sum() < best and straight.sum() > 0.5 * found.base_score[:50].sum()
+    assert (straight.to_numpy() > shuffled.to_numpy()).all()
+
+
+def test_probabilities_of_all_texts_sum_to_one(spark):
+    training = spark.createDataFrame(list(enumerate(["a b", "a b", "a c", "b a c", "c", ""] * 300)), "doc_id long, text string")
+    every = [" ".join(t) for size in range(7) for t in itertools.product("abc", repeat=size)]
+    scores = scoring.score_texts(spark.createDataFrame(list(enumerate(every)), training.schema), training).toPandas().score
+    # A little is left to unknown words and longer texts.
+    assert 0.95 < (10 ** scores).sum() < 1.0001
+
+
 def test_embedding_links_match_a_full_comparison(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(200, 16))
