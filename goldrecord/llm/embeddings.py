@@ -1,7 +1,7 @@
 """Near duplicates among embeddings, found with small-world graphs.
 
-Vectors are dealt to shards, and each shard gets a graph. Every vector is searched for in
-every shard's graph. Cosines are verified in double precision, and linked vectors are
+Vectors are dealt to shards, and each shard gets a graph. Every two shards are compared once:
+the vectors of one are searched for in the graph of the other. Cosines are verified in double precision, and linked vectors are
 united. A vector with more links than a beam holds is compared with its shard in full, and
 so are all vectors if the shard's graph misses links.
 """
@@ -21,7 +21,8 @@ from goldrecord.operators.graph import connected_components
 from goldrecord.session import read_table, shared_root
 
 THRESHOLD = 0.9
-SHARD_ROWS = 16_384
+#: Most vectors of a shard, and most bytes of them in double precision. A task holds two shards.
+SHARD_ROWS, SHARD_BYTES = 16_384, 1 << 26
 QUERIES = 1024
 #: Single precision decides except this close to the threshold.
 ROUNDING = 1e-4
@@ -72,7 +73,10 @@ def links_in_graph(graph: Graph, exact: np.ndarray, queries: np.ndarray) -> Iter
 
 
 def search_graphs(pairs: DataFrame) -> DataFrame:
-    """Search each row's `query_vectors` in its graph: `id`, `links`, and `root`, a vector it is connected to."""
+    """Search each row's `query_vectors` in its graph: `id`, `links`, and `root`, a vector it is connected to.
+
+    Links between two shards count for both vectors. Within a shard each vector is searched for, and counts its own.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
@@ -80,20 +84,22 @@ def search_graphs(pairs: DataFrame) -> DataFrame:
                 queries, exact = (np.frombuffer(row[c]).reshape(-1, row["dim"]) for c in ("query_vectors", "vectors"))
                 layers = [np.frombuffer(x, np.int32).reshape(len(ids), -1) for x in row["layers"]]
                 every, number = np.unique(np.concatenate([own, ids]), return_inverse=True)
-                links = np.zeros(len(own), np.int64)
+                links = np.zeros(len(every), np.int64)
                 u = v = np.zeros(0, np.int64)
                 for q, node in links_in_graph(Graph(_unit(exact), layers, row["beam"]), exact, queries):
                     other = own[q] != ids[node]
-                    q, node = q[other], node[other]
-                    links += np.bincount(q, minlength=len(own))
-                    u, v = np.concatenate([u, number[q]]), np.concatenate([v, number[len(own) + node]])
+                    a, b = number[q[other]], number[len(own) + node[other]]
+                    links += np.bincount(a, minlength=len(every))
+                    if row["own"] != row["shard"]:
+                        links += np.bincount(b, minlength=len(every))
+                    u, v = np.concatenate([u, a]), np.concatenate([v, b])
                     if len(u) > 4 * len(every):
                         u, v = stars(u, v, len(every))
                 u, v = stars(u, v, len(every))
                 some = links > 0
                 yield pa.record_batch([
-                    pa.array(np.concatenate([own[some], every[u]])), pa.array(np.concatenate([links[some], u * 0])),
-                    pa.array(np.concatenate([own[some], every[v]]))], ["id", "links", "root"])
+                    pa.array(np.concatenate([every[some], every[u]])), pa.array(np.concatenate([links[some], u * 0])),
+                    pa.array(np.concatenate([every[some], every[v]]))], ["id", "links", "root"])
 
     return pairs.mapInArrow(run, "id bigint, links bigint, root bigint")
 
@@ -113,12 +119,13 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
                     "and exists(vector, x -> x <> 0)")
     usable = vectors.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector")) \
         .where(F.col("id").isNotNull() & F.coalesce(finite, F.lit(False))).withColumn("dim", F.size("vector"))
-    shards = usable.groupBy("dim").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    shards = usable.groupBy("dim").agg(
+        F.ceil(F.count("*") * F.greatest(F.lit(1 / SHARD_ROWS), F.col("dim") * 8 / SHARD_BYTES)).alias("shards"))
     dealt = usable.join(shards, "dim").withColumn("shard", F.expr("cast(pmod(xxhash64(id), shards) as int)"))
     graphs = stored(shard_graphs(dealt.select("dim", "shard", "id", "vector")), "graphs")
     queries = graphs.select("dim", F.col("shard").alias("own"), F.col("ids").alias("query_ids"),
                             F.col("vectors").alias("query_vectors")) \
-        .join(shards, "dim").withColumn("shard", F.explode(F.expr("sequence(0, cast(shards as int) - 1)")))
+        .withColumn("shard", F.explode(F.expr("sequence(0, own)")))
     pairs = queries.join(graphs, ["dim", "shard"]).repartition("dim", "own", "shard")
     found = stored(search_graphs(pairs), "vector-links")
     components = connected_components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))

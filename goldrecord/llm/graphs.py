@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 
 #: Neighbours per node, beam width while building, and nodes added at a time.
-NEIGHBOURS, BUILD_BEAM, BATCH = 24, 48, 1024
+NEIGHBOURS, BUILD_BEAM, BATCH = 24, 32, 1024
 #: One node in so many also belongs to the next layer.
 LAYER_FACTOR = 16
-AUDITED, AUDIT_RECALL, FIRST_BEAM, WIDEST_BEAM = 256, 0.99, 32, 512
+AUDITED, FIRST_BEAM, WIDEST_BEAM = 256, 8, 512
+#: Share of the audited nodes' links that a beam must find, and of nodes that are only just similar to a vector.
+AUDIT_RECALL, PROBE_RECALL = 0.99, 0.95
 
 
 def stars(u: np.ndarray, v: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,12 +40,11 @@ class Graph:
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Neighbours for each node: close candidates that are not closer to one already chosen."""
-        vectors = self.vectors[candidates]
-        near = np.einsum("qcd,qd->qc", vectors, self.vectors[nodes])
+        near = np.einsum("qcd,qd->qc", self.vectors[candidates], self.vectors[nodes])
         near[(candidates < 0) | (candidates == nodes[:, None])] = -np.inf
         order = np.argsort(-near, axis=1)
         near, candidates = np.take_along_axis(near, order, 1), np.take_along_axis(candidates, order, 1)
-        vectors = np.take_along_axis(vectors, order[:, :, None], 1)
+        vectors = self.vectors[candidates]
         between = vectors @ vectors.transpose(0, 2, 1)
         chosen = np.zeros(near.shape, bool)
         for i in range(near.shape[1]):
@@ -131,11 +132,21 @@ class Graph:
             layer[nodes] = self._select(nodes, np.concatenate([layer[nodes], back], axis=1))
 
 
+def beside(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, another at the given cosine to it, in a random direction."""
+    away = np.random.default_rng(6).normal(size=vectors.shape).astype(np.float32)
+    away -= np.einsum("ij,ij->i", away, vectors)[:, None] * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-6)
+    return (cosine * vectors + np.sqrt(1 - cosine**2) * away).astype(np.float32)
+
+
 def build_graph(vectors: np.ndarray, threshold: float) -> Graph:
     """Build a graph and widen its beam until an audit finds nearly all links above `threshold`.
 
-    The audit compares 256 nodes' links to others with a full scan. If the widest beam misses
-    too many as well, the graph's beam is 0.
+    The audit compares 256 nodes' links to others with a full scan. It also searches for a made-up
+    vector beside each of them, whose cosine to the node is just `threshold`, so that it measures
+    something where nodes have no links. If the widest beam misses too many as well, the graph's
+    beam is 0.
     """
     graph = Graph(vectors, [])
     order = np.random.default_rng(5).permutation(len(vectors))
@@ -149,11 +160,13 @@ def build_graph(vectors: np.ndarray, threshold: float) -> Graph:
     near = audited @ vectors.T >= threshold
     np.put_along_axis(near, nodes, False, 1)
     true = near.sum(axis=1)
+    probes = beside(audited, threshold)
     while graph.beam <= WIDEST_BEAM:
         found, cosines = graph.search(audited, min(graph.beam, len(vectors)))
         narrow = (cosines >= threshold).all(axis=1)  # these get a full scan later
         links = ((cosines >= threshold) & (found != nodes)).sum(axis=1)
-        if links[~narrow].sum() >= AUDIT_RECALL * true[~narrow].sum():
+        reached = graph.search(probes, min(graph.beam, len(vectors)))[1].max(axis=1) >= threshold - 1e-4
+        if links[~narrow].sum() >= AUDIT_RECALL * true[~narrow].sum() and reached.mean() >= PROBE_RECALL:
             return graph
         graph.beam *= 2
     graph.beam = 0
