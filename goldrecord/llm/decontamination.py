@@ -22,7 +22,8 @@ GRAM = 6
 #: A document is contaminated if at least one of so many words is hit.
 WORDS_PER_HIT = 20
 #: A fingerprint is one number: the hash above, the place of its first word in these low bits.
-PLACE_BITS = 27
+#: They suffice for every text: Spark's strings hold less than 2^31 bytes, and a word takes two.
+PLACE_BITS = 30
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

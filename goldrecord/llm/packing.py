@@ -27,6 +27,8 @@ WINDOW = 4096
 SENTENCE_PENALTY, INSIDE_PENALTY = 16, 64
 #: Stretches without any end get a place to cut after so many ids.
 LONGEST_STRETCH = 256
+#: Partitions are joined up to about so many bytes of text, as the last window of each is padded.
+PARTITION_BYTES = 1 << 23
 #: Ids that are held before windows are cut.
 CHUNK_IDS = 1 << 21
 
@@ -139,8 +141,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     Documents keep their order by id within each partition of `docs`, and sequences
     never hold documents of two partitions. A null or empty text is its end id alone.
     Repeated ids and equal texts are packed one by one. A document longer than a window
-    is divided. Other columns of `docs` are ignored. Nothing is shuffled, and a task
-    holds a few million ids at a time besides the longest text.
+    is divided. Other columns of `docs` are ignored. Small partitions are joined first, so
+    that few windows stay unfilled. Nothing is shuffled, and a task holds a few million ids
+    at a time besides the longest text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = _Stream(window, sentence_ends(tokenizer), TaskContext.get().partitionId() << 33)
@@ -153,7 +156,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
             yield stream.windows(last=True)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(run, PIECES)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return rows.coalesce(size // PARTITION_BYTES + 1).sortWithinPartitions("doc_id", "text").mapInArrow(run, PIECES)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,12 @@ def test_packing_keeps_every_id_once_and_in_order(docs, empty):
     assert packing.pack_documents(empty, vocabulary_file()).count() == 0
 
 
+def test_small_partitions_are_packed_together(spark):
+    rows = spark.createDataFrame([(i, " ".join(prose(200, i))) for i in range(100)], "doc_id long, text string")
+    pieces = packing.pack_documents(rows.repartition(50), vocabulary_file()).toPandas()
+    assert pieces.sequence_id.nunique() <= pieces.length.sum() / packing.WINDOW * 1.05 + 1
+
+
 def test_cuts_cost_as_little_as_the_best_of_all_choices():
     rng = random.Random(3)
     for _ in range(50):
@@ -160,6 +166,13 @@ def test_repeated_passages_are_found_and_cut(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_texts_that_share_an_id_are_not_cut(spark):
+    base, own = " ".join(prose(100, 80)), " ".join(prose(100, 81))
+    rows = frame(spark, [(1, base), (2, base), (2, own), (3, base), (3, base), (None, base)])
+    left = passages.without_passages(rows, passages.repeated_passages(rows))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(0, base), (1, base), (2, base), (2, own), (3, ""), (3, "")])
+
+
 def spans(spark, *texts: list[str]) -> list[tuple[int, int, int, int]]:
     """Where the texts, numbered in order, repeat earlier ones: document, start, end and earlier document."""
     found = passages.repeated_passages(frame(spark, [(i, " ".join(t)) for i, t in enumerate(texts)]))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from goldrecord.llm.frames import documents, stored
+from tests.llm.texts import frame, odd_texts
 
 
 def test_each_stage_keeps_the_columns_and_drops_what_it_should(spark, folder):
@@ -17,3 +20,16 @@ def test_each_stage_keeps_the_columns_and_drops_what_it_should(spark, folder):
             assert docs.columns == columns
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] / 2
     assert counts[-1] == counts[-2]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
+    rows = [(d, t, None, None, None) for d, t in [*odd_texts(), odd_texts()[7], (None, "a word"), (None, None)]]
+    docs = frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = stage(spark, docs, folder)
+    found = left.collect()
+    if name != "packing":
+        assert left.columns == docs.columns and {r.doc_id for r in found} <= {r[0] for r in rows}
+    # A text of its own in plain words goes through every stage.
+    assert 12 in {r.doc_id for r in found}
+    assert stage(spark, docs.where("false"), folder).count() == 0
