@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldrecord.operators.graph import connected_components
-from goldrecord.operators.similarity import similar_pairs, trigram_sets
+from goldrecord.operators.similarity import part_keys, similar_pairs, trigram_sets
 from goldrecord.plans import analytics
 from goldrecord.plans.common import Tables
 from goldrecord.plans.quality import latest_rows
@@ -44,6 +44,16 @@ def test_similarity_join_finds_every_pair_exactly(spark, threshold):
         assert abs(got[k] - v) < 1e-12
 
 
+def test_names_that_share_only_a_word_are_no_candidates(spark):
+    rng = random.Random(4)
+    # Made-up names: one word in all of them, the rest at random, so all pairs share rare tokens.
+    names = [(i, "acondicionador " + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=25))) for i in range(300)]
+    keys = part_keys(trigram_sets(spark.createDataFrame(names, "id int, name string")), Fraction(4, 5))
+    near = keys.select(F.explode("near").alias("whole"), F.col("id").alias("other"))
+    met = keys.join(near, "whole").where("id < other").select("id", "other").distinct().count()
+    assert met < len(names)
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(5)
     nodes = [f"n{i:03d}" for i in range(200)]
