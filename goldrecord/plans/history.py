@@ -116,16 +116,19 @@ class HistoryReplay:
     A restarted run continues after the last committed date; dates of a chunk
     that was stopped before its commit are applied again from the previous
     complete snapshot.
+    With `changes`, each state is stored with the names of the columns that it
+    changed, so that `change_feed` need not compare the states again.
     """
 
     def __init__(self, spark: SparkSession, contract: Contract,
                  feed_tables: Mapping[str, DataFrame], store: SnapshotStore,
-                 dates_per_job: int = 64):
+                 dates_per_job: int = 64, changes: bool = False):
         self.spark = spark
         self.contract = contract
         self.feed_tables = feed_tables
         self.store = store
         self.dates_per_job = dates_per_job
+        self.changes = changes
         self.stage_store = SnapshotStore(spark, store.root + "/_staged_steps")
 
     def _files(self) -> dict[str, list[int]]:
@@ -193,8 +196,11 @@ class HistoryReplay:
             chunk = todo[i:i + self.dates_per_job]
             current = self.store.read(base) if base is not None else initial
             daily = staged.where(F.col("__order").between(chunk[0], chunk[-1]))
-            spans = validity_spans(dated_states(current, daily, self.contract))
-            base = self.store.publish_spans(spans, chunk, stage=stage)[-1]
+            states = dated_states(current, daily, self.contract)
+            if self.changes:
+                # In the order of the validity spans, so both share one shuffle.
+                states = changes_from_previous(states, [c for c in states.columns if c not in ("_id", "__order")])
+            base = self.store.publish_spans(validity_spans(states), chunk, stage=stage)[-1]
             log.info("replay applied %s to %s", chunk[0], chunk[-1])
         return self.last_applied()
 
@@ -283,12 +289,15 @@ def changes_from_previous(df: DataFrame, cols: list[str], partition: str = "_id"
     """Adds `__first` (no earlier row in the partition) and `__changed`, the sorted names of
     `cols` whose value (NULL read as '') differs from the previous row's.
 
-    The previous row is taken once, as one struct of all the columns, so the
-    window computes one offset value per row however wide the rows are.
+    Rows are packed into one struct before the window, which then computes one
+    offset value per row however wide the rows are. A struct built within the
+    window would be shuffled beside the columns that it copies.
     """
-    body = ", ".join(f"{sql.lit(c)}, {sql.ident(c)}" for c in cols)
     w = f"OVER (PARTITION BY {sql.ident(partition)} ORDER BY {sql.ident(order)} ASC NULLS FIRST)"
-    with_prev = df.selectExpr("*", f"lag(named_struct({body})) {w} AS __prev")
+    packed = df.select(partition, order, F.struct("*").alias("__row"))
+    # Both window columns stay as they are, so later windows over them need no further shuffle.
+    with_prev = packed.selectExpr("*", f"lag(__row) {w} AS __prev").selectExpr(
+        *[sql.ident(c) if c in (partition, order) else f"__row.{sql.ident(c)}" for c in df.columns], "__prev")
     diffs = ", ".join(
         f"CASE WHEN {sql.text(sql.ident(c))} <> {sql.text('__prev.' + sql.ident(c))} "
         f"THEN {sql.lit(c)} END" for c in cols)
@@ -331,9 +340,9 @@ def change_feed(store: SnapshotStore, contract: Contract) -> DataFrame:
     Read from the published row versions: within each written folder, a
     document's states are ordered by the date they became valid, and each
     state that starts on a committed date is compared with the state before
-    it. States a date touched without changing any value (NULL equal to '')
-    are left out. Windows are per document, so each holds at most one state
-    per date.
+    it, unless the replay stored its changes. States a date touched without
+    changing any value (NULL equal to '') are left out. Windows are per
+    document, so each holds at most one state per date.
     """
     spark = store.spark
     parts = []
@@ -341,8 +350,10 @@ def change_feed(store: SnapshotStore, contract: Contract) -> DataFrame:
         spans = spark.read.parquet(path)
         versions = spark.createDataFrame(
             [(int(d), v, d) for v, d in commits], "__from long, version int, as_of string")
-        cols = [c for c in spans.columns if c not in ("_id", "__from", "__until", CURRENT)]
-        marked = changes_from_previous(spans, cols, order="__from").select(
+        if "__changed" not in spans.columns:
+            cols = [c for c in spans.columns if c not in ("_id", "__from", "__until", CURRENT)]
+            spans = changes_from_previous(spans, cols, order="__from")
+        marked = spans.select(
             "_id", contract.master.key, "__from",
             # No earlier state of the document in this folder: it was inserted.
             F.when(F.col("__first"), F.lit("inserted")).otherwise(F.lit("updated"))
@@ -373,7 +384,7 @@ def master_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     store = SnapshotStore(spark, work_folder(spark, "change-feed"))
-    replay = HistoryReplay(spark, t.contract, {f: t.feed(f) for f in t.contract.order}, store)
+    replay = HistoryReplay(spark, t.contract, {f: t.feed(f) for f in t.contract.order}, store, changes=True)
     replay.run(t.master())
     return change_feed(store, t.contract)
 

@@ -87,7 +87,7 @@ class SnapshotStore:
             # After the last date of a batch its open rows are valid, and no others: one partition.
             df = df.where(f"{CURRENT} = 1" if meta.get("last") else
                           f"(__from IS NULL OR __from <= {d}) AND (__until IS NULL OR __until > {d})")
-            df = df.drop("__from", "__until", CURRENT)
+            df = df.drop("__from", "__until", "__first", "__changed", CURRENT)
         return df
 
     def span_batches(self) -> dict[str, list[tuple[int, str]]]:
@@ -135,6 +135,8 @@ class SnapshotStore:
         date) and `__until` (NULL: still valid). The snapshot of date d is the
         rows with __from <= d < __until. All files are written before the first
         commit, so a stopped job commits nothing, and no row is copied per date.
+        `__first` and `__changed`, if present, tell how a row differs from the one
+        before; snapshots leave them out.
         Rows that are valid after the last date lie in a partition of their own,
         so reading the newest snapshot skips all closed ones.
         """

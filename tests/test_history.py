@@ -118,6 +118,21 @@ def test_change_feed_is_the_same_across_replay_chunks(spark, folder, scratch):
     assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, whole.collect()))
 
 
+def test_change_feed_reads_stored_changes_without_comparing_states_again(spark, folder):
+    from goldrecord.plans.history import master_change_feed
+    plan = master_change_feed(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
+def test_changes_are_found_with_one_shuffle_and_no_copy_of_the_row_in_it(spark):
+    from goldrecord.plans.history import changes_from_previous, validity_spans
+    states = spark.range(4).selectExpr("CAST(id % 2 AS STRING) AS _id", "id AS __order", "CAST(id AS STRING) AS name")
+    spans = validity_spans(changes_from_previous(states, ["name"]))
+    assert spans._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert {(r["_id"], r["__from"], r["__until"], r["__first"], *r["__changed"]) for r in spans.collect()} == {
+        ("0", 0, 2, True, "name"), ("1", 1, 3, True, "name"), ("0", 2, None, False, "name"), ("1", 3, None, False, "name")}
+
+
 def test_a_stop_inside_a_chunk_resumes_from_the_last_committed_date(spark, folder, scratch):
     t = Tables(spark, folder)
     tables = {f: t.feed(f) for f in t.contract.order}
