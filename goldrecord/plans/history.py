@@ -105,6 +105,22 @@ def validity_spans(states: DataFrame) -> DataFrame:
             .withColumn("__from", F.col("__order").cast("long")).drop("__order"))
 
 
+def dated_spans(master: DataFrame, daily: DataFrame, contract: Contract) -> DataFrame:
+    """The states of `dated_states` with their `validity_spans`, without a shuffle of whole states.
+
+    All documents of a key change on the same dates, so the summaries tell how long each state is valid.
+    """
+    master = align_master(master, contract.master)
+    dates = Window.partitionBy("__ekey").orderBy("__order")
+    summary = running_summaries(daily).withColumn("__until", F.lead("__order").over(dates))
+    states = apply_summary(master, summary, contract, carry=["__order", "__until"]) \
+        .where(F.col("__order").isNotNull()).withColumnRenamed("__order", "__from")
+    first = daily.groupBy("__ekey").agg(F.min("__order").alias("__until"))
+    stored = master.join(first, F.col(contract.master.key) == F.col("__ekey"), "left") \
+        .withColumn("__from", F.lit(None).cast("long")).drop("__ekey")
+    return states.unionByName(stored)
+
+
 class HistoryReplay:
     """A resumable replay of all feed files into a snapshot store, oldest date first.
 
@@ -196,11 +212,14 @@ class HistoryReplay:
             chunk = todo[i:i + self.dates_per_job]
             current = self.store.read(base) if base is not None else initial
             daily = staged.where(F.col("__order").between(chunk[0], chunk[-1]))
-            states = dated_states(current, daily, self.contract)
             if self.changes:
+                states = dated_states(current, daily, self.contract)
                 # In the order of the validity spans, so both share one shuffle.
-                states = changes_from_previous(states, [c for c in states.columns if c not in ("_id", "__order")])
-            base = self.store.publish_spans(validity_spans(states), chunk, stage=stage)[-1]
+                spans = validity_spans(changes_from_previous(
+                    states, [c for c in states.columns if c not in ("_id", "__order")]))
+            else:
+                spans = dated_spans(current, daily, self.contract)
+            base = self.store.publish_spans(spans, chunk, stage=stage)[-1]
             log.info("replay applied %s to %s", chunk[0], chunk[-1])
         return self.last_applied()
 

@@ -133,6 +133,20 @@ def test_changes_are_found_with_one_shuffle_and_no_copy_of_the_row_in_it(spark):
         ("0", 0, 2, True, "name"), ("1", 1, 3, True, "name"), ("0", 2, None, False, "name"), ("1", 3, None, False, "name")}
 
 
+def test_validity_dates_come_from_the_summaries(spark, folder):
+    from goldrecord.operators.merge import feed_steps, step_summaries
+    from goldrecord.plans.common import steps_of
+    from goldrecord.plans.history import dated_spans, dated_states, validity_spans
+    t = Tables(spark, folder)
+    steps = feed_steps({f: steps_of(t.feed(f)) for f in t.contract.order}, t.contract)
+    daily = step_summaries(steps, t.contract, by=["__order"])
+    got = dated_spans(t.master(), daily, t.contract)
+    want = validity_spans(dated_states(t.master(), daily, t.contract)).select(got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    # Whole states are not shuffled once more by document.
+    assert "hashpartitioning(_id" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stop_inside_a_chunk_resumes_from_the_last_committed_date(spark, folder, scratch):
     t = Tables(spark, folder)
     tables = {f: t.feed(f) for f in t.contract.order}
