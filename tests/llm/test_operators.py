@@ -202,6 +202,17 @@ def test_passages_of_51_words_are_found_with_their_true_ends(spark):
     assert spans(spark, firsts[0], prose(30, 300) + edited + prose(30, 500)) == [(1, 30, 90, 0)]
 
 
+def test_an_edited_passage_is_found_though_its_phrases_occurred_before(spark):
+    source = prose(200, 800)
+    # Each phrase of the passage stands in a text of its own first, among other words.
+    phrases = [prose(20, 900 + i) + source[i:i + 24] + prose(20, 1_000 + i) for i in range(0, 200, 12)]
+    # 15 equal words between two edits always share a seed; before the first and after the last edit are fewer.
+    edited = [f"changed{i}" if i % 16 == 5 else w for i, w in enumerate(source)]
+    found = spans(spark, *phrases, source, prose(50, 41) + edited + prose(50, 42))
+    last = [s for s in found if s[0] == len(phrases) + 1]
+    assert {s[3] for s in last} == {len(phrases)} and sum(end - start for _, start, end, _ in last) >= 190
+
+
 def test_texts_that_share_fewer_words_repeat_no_passage(spark):
     shared = prose(45, 700)
     assert not spans(spark, *(prose(12, 10_000 + i) + shared + prose(12, 50_000 + i) for i in range(5_000)))
