@@ -213,6 +213,19 @@ def test_an_edited_passage_is_found_though_its_phrases_occurred_before(spark):
     assert {s[3] for s in last} == {len(phrases)} and sum(end - start for _, start, end, _ in last) >= 190
 
 
+def test_texts_that_repeat_the_same_words_are_compared_only_if_more_agrees(spark):
+    # Made-up texts of two words, each repeated 40 times; no two words stand in the same order twice.
+    texts = [[f"w{i}"] * 40 + [f"w{(i + step) % 30}"] * 40 for step in range(1, 13) for i in range(30)]
+    rows = frame(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    first = passages.first_passages(passages.seed_matches(rows))
+    wanted = passages.filter_of(first.where("seed is not null").select("seed"))
+    assert first.where("seed is not null").count() and not passages.pairs_to_compare(rows, first, wanted).count()
+    # The same words in the same order are a passage, edited or not.
+    edited = ["w3"] * 30 + ["changed"] + ["w4"] * 30
+    found = spans(spark, *texts, prose(60, 1) + edited + prose(60, 2))
+    assert [(d, start, end) for d, start, end, _ in found] == [(len(texts), 60, 121)]
+
+
 def test_texts_that_share_fewer_words_repeat_no_passage(spark):
     shared = prose(45, 700)
     assert not spans(spark, *(prose(12, 10_000 + i) + shared + prose(12, 50_000 + i) for i in range(5_000)))
